@@ -18,6 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from runnel.session import ship_package
+
 # fold(key, batches, state) -> (rows, new_state)
 #   batches: list of (batch_id, count_sum, storage_sum) in ascending batch order
 #   state:   (count_total, storage_total) or None
@@ -44,6 +46,7 @@ def partial_sums(df: DataFrame, keys: list[str], order: str, values: list[str])
 def fold_by_key(df: DataFrame, keys: list[str], order: str, values: list[str], fold: Fold,
                 output_schema: str, state_schema: str, output_mode: str = "update") -> DataFrame:
     """Apply ``fold`` per key to its new rows (summed per ``order``), carrying state, no timeout."""
+    ship_package(df.sparkSession)
     pre = partial_sums(df, keys, order, values)
 
     def run(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:

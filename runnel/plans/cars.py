@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from runnel.functions.text import upper_full
 from runnel.operators.decode import CAR_FIELDS, CAR_SCHEMA, conform, decode_cars, good, quarantine
-from runnel.session import local_path, scratch_path
+from runnel.session import local_path, scratch_path, ship_package
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import await_done, stream_result
 from runnel.streaming.sinks import (
@@ -170,6 +170,7 @@ def cars_to_kafka_json(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _run_foreach_batch(spark: SparkSession, df: DataFrame, callback, name: str) -> None:
+    ship_package(spark)
     query = (df.writeStream.foreachBatch(callback)
              .option("checkpointLocation", scratch_path(spark, f"{name}-checkpoint"))
              .trigger(availableNow=True).start())
@@ -222,6 +223,7 @@ def cars_row_writer(spark: SparkSession, root: str, store: str | None = None) ->
     """Insert Name and Horsepower one row at a time through a ``foreach`` writer."""
     store = store or scratch_path(spark, "cars-rows")
     cars = typed_cars(spark, root).select("Name", "Horsepower")
+    ship_package(spark)
     writer = RowWriter(_FolderStoreFactory(local_path(store)), ["Name", "Horsepower"])
     query = (cars.writeStream.foreach(writer)
              .option("checkpointLocation", scratch_path(spark, "cars-rows-checkpoint"))

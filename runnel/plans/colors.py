@@ -140,3 +140,24 @@ def watermarked_counts_stream(color_stream: DataFrame, window: str = "2 seconds"
     return (color_stream.withWatermark("event_time", delay)
             .groupBy(F.window("event_time", window).alias("w"), "color").count()
             .select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "color", "count"))
+
+
+# Per-row watermark of the row's batch, as DuckDB computes it (delay in ms as {delay}).
+_MARKED_SQL = """
+WITH c AS ({colors}),
+b AS (SELECT batch_id, max(event_ms) AS mx FROM c GROUP BY batch_id),
+w AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - {delay} AS wm
+      FROM b),
+m AS (SELECT c.*, w.wm, event_ms - event_ms % {size} AS ws FROM c JOIN w USING (batch_id))
+"""
+
+COLOR_WINDOW_COUNTS_WATERMARK_SQL = _MARKED_SQL.format(colors=COLORS_SQL, delay=2000, size=2000) + """
+SELECT make_timestamp(ws * 1000) AS start, make_timestamp((ws + 2000) * 1000) AS "end", color, count(*) AS count
+FROM m WHERE (wm IS NULL OR ws + 2000 > wm) AND ws + 2000 <= (SELECT max(event_ms) - 2000 FROM c)
+GROUP BY ws, color
+"""
+
+COLOR_LATE_ROWS_SQL = _MARKED_SQL.format(colors=COLORS_SQL, delay=2000, size=2000) + """
+SELECT batch_id, make_timestamp(event_ms * 1000) AS event_time, color, make_timestamp(wm * 1000) AS watermark
+FROM m WHERE wm IS NOT NULL AND ws + 2000 <= wm
+"""

@@ -82,7 +82,8 @@ def purchase_dedupe(spark: SparkSession, root: str) -> DataFrame:
     partially aggregated hash aggregation: no sort, one shuffle of partials.
     """
     rows = good(decoded_purchases(spark, root)).where(F.col("id").isNotNull())
-    best = rows.groupBy("id").agg(F.min(F.struct("arrival", "value", *PURCHASE_COLUMNS)).alias("b"))
+    order = F.struct(F.col("arrival").alias("_arrival"), F.col("value").alias("_text"), *PURCHASE_COLUMNS)
+    best = rows.groupBy("id").agg(F.min(order).alias("b"))
     return best.select(*[F.col(f"b.{c}").alias(c) for c in PURCHASE_COLUMNS])
 
 
@@ -155,3 +156,35 @@ def watermarked_daily_totals_stream(purchase_stream: DataFrame, delay: str = "1
             .groupBy(F.window("time", "1 day").alias("w"))
             .agg(F.sum("quantity").alias("totalQuantity"))
             .select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "totalQuantity"))
+
+
+PURCHASES_DAILY_WATERMARKED_SQL = f"""
+WITH p AS (SELECT epoch_us(time) AS ev, quantity, epoch_us(arrival) // 600000000 AS batch FROM ({PURCHASES_SQL})),
+b AS (SELECT batch, max(ev) AS mx FROM p GROUP BY batch),
+w AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3600000000 AS wm
+      FROM b),
+m AS (SELECT p.*, w.wm, ev - ev % 86400000000 AS d FROM p JOIN w USING (batch))
+SELECT make_timestamp(d) AS start, make_timestamp(d + 86400000000) AS "end", CAST(sum(quantity) AS BIGINT) AS totalQuantity
+FROM m WHERE (wm IS NULL OR d + 86400000000 > wm) AND d + 86400000000 <= (SELECT max(ev) - 3600000000 FROM p)
+GROUP BY d
+"""
+
+PURCHASE_DEDUPE_SQL = """
+WITH j AS (SELECT file_name, arrival, value, TRY_CAST(value AS JSON) AS js FROM purchase_records),
+k AS (
+  SELECT file_name, arrival, value, js, js->>'$.time' AS t, json_type(js, '$.quantity') AS tq,
+         json_type(js, '$.id') AS tid, json_type(js, '$.item') AS titem, json_type(js, '$.time') AS tt
+  FROM j WHERE js IS NOT NULL AND json_type(js) = 'OBJECT'),
+g AS (
+  SELECT file_name, arrival, value, js->>'$.id' AS id, CAST(CAST(t AS TIMESTAMPTZ) AS TIMESTAMP) AS time,
+         js->>'$.item' AS item, CAST(js->>'$.quantity' AS INTEGER) AS quantity
+  FROM k
+  WHERE tt = 'VARCHAR'
+    AND regexp_full_match(t, '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\\.[0-9]+)?(Z|[+-][0-9]{2}:[0-9]{2})')
+    AND TRY_CAST(t AS TIMESTAMPTZ) IS NOT NULL
+    AND coalesce(tq, 'NULL') IN ('BIGINT', 'UBIGINT', 'NULL')
+    AND (tq IS DISTINCT FROM 'BIGINT' OR TRY_CAST(js->>'$.quantity' AS INTEGER) IS NOT NULL)
+    AND coalesce(tid, 'NULL') IN ('VARCHAR', 'NULL') AND coalesce(titem, 'NULL') IN ('VARCHAR', 'NULL'))
+SELECT file_name, arrival, id, time, item, quantity FROM g WHERE id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival, value) = 1
+"""

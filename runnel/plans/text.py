@@ -284,3 +284,28 @@ def score_lines(lines: DataFrame, terms: DataFrame) -> DataFrame:
     return scored.groupBy("line_id").agg(
         F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("score"),
         F.count("score").cast("int").alias("matched"))
+
+
+_CHAT_WORDS_SQL = WORD_BATCHES_SQL.replace(
+    "SELECT date_trunc('second', arrival) AS batch_start, line_id, CAST(p AS INTEGER) AS position, ws[p] AS word",
+    "SELECT line_id, arrival, ws[p] AS word")
+
+WIN_WORD_COUNTS_SQL = _windows_sql(60, 30, ", word, count(*) AS count", _CHAT_WORDS_SQL, "GROUP BY ws, word")
+
+_LINE_REVENUE_SQL = f"""
+SELECT l.line_id, l.arrival, coalesce(sum(CASE WHEN length(w.word) > 10 THEN 2 ELSE 0 END), 0) AS rev
+FROM (SELECT line_id, arrival FROM text_lines WHERE channel = 'chat') l
+LEFT JOIN ({_CHAT_WORDS_SQL}) w ON w.line_id = l.line_id
+GROUP BY l.line_id, l.arrival
+"""
+
+WIN_WORD_REVENUE_SQL = _windows_sql(30, 10, ", CAST(sum(rev) AS BIGINT) AS revenue", _LINE_REVENUE_SQL, "GROUP BY ws")
+
+TEXT_SENTIMENT_SQL = f"""
+WITH w AS ({_CHAT_WORDS_SQL})
+SELECT l.line_id, CAST(coalesce(sum(t.score), 0) AS BIGINT) AS score, CAST(count(t.score) AS INTEGER) AS matched
+FROM (SELECT line_id FROM text_lines WHERE channel = 'chat') l
+LEFT JOIN w ON w.line_id = l.line_id
+LEFT JOIN sentiment_terms t ON t.term = lower(w.word)
+GROUP BY l.line_id
+"""

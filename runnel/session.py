@@ -83,3 +83,29 @@ def is_local_path(path: str) -> bool:
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers on every executor.
+
+    Jobs whose per-partition code is Python (state functions, row writers,
+    partition pushers) pickle references to this package.  The package is
+    zipped once per Spark application into the shared folder and added with
+    ``addPyFile``, as ``--py-files`` would do at submit time.
+    """
+    import shutil
+
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = scratch_path(spark, "pyfiles")
+    os.makedirs(local_path(target), exist_ok=True)
+    archive = shutil.make_archive(os.path.join(local_path(target), "runnel"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
