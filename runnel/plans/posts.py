@@ -122,7 +122,7 @@ def running_average_from_folder(spark: SparkSession, landing: str, output: str,
     """
     from pyspark.sql.types import IntegerType, StringType, StructField, StructType
     schema = StructType([StructField("batch_id", IntegerType()), StructField("value", StringType())])
-    src = spark.readStream.schema(schema).parquet(landing)
+    src = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(landing)
     return _run_state_stream(spark, running_average_stream(good(decode_posts(src))), "post-restart",
                              checkpoint, output)
 

@@ -76,7 +76,7 @@ PURCHASE_JSON_INGEST_SQL = PURCHASES_SQL
 
 
 def purchase_dedupe(spark: SparkSession, root: str) -> DataFrame:
-    """One row per purchase id: the earliest delivery (then the smallest text).
+    """One row per purchase id: the earliest delivery (then the smallest text, then file name).
 
     ``min`` over a struct ordered (arrival, value, ...) picks the winner with a
     partially aggregated hash aggregation: no sort, one shuffle of partials.
@@ -186,5 +186,5 @@ g AS (
     AND (tq IS DISTINCT FROM 'BIGINT' OR TRY_CAST(js->>'$.quantity' AS INTEGER) IS NOT NULL)
     AND coalesce(tid, 'NULL') IN ('VARCHAR', 'NULL') AND coalesce(titem, 'NULL') IN ('VARCHAR', 'NULL'))
 SELECT file_name, arrival, id, time, item, quantity FROM g WHERE id IS NOT NULL
-QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival, value) = 1
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival, value, file_name) = 1
 """
