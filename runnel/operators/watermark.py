@@ -45,22 +45,34 @@ def running_max(per_batch: DataFrame, batch_col: str, value_col: str,
 def batch_watermarks(events: DataFrame, batch_col: str, event_us: str, delay_us: int) -> DataFrame:
     """Watermark (epoch microseconds) in force while each batch is processed.
 
-    One row per batch holding events: ``batch_col``, ``watermark_us`` (null
-    before any event was seen) and ``batch_max_us``.
+    One row per batch holding events: ``batch_col``, ``batch_max_us`` and
+    ``watermark_us`` (null before any event was seen).  The per-batch maxima
+    are reliably checkpointed once, so the input is scanned a single time
+    for them and the small table's lineage is cut.
     """
-    per_batch = events.groupBy(batch_col).agg(F.max(event_us).alias("batch_max_us"))
+    from runnel.session import shared_dir
+    shared_dir(events.sparkSession)
+    per_batch = events.groupBy(batch_col).agg(F.max(event_us).alias("batch_max_us")).checkpoint()
     earlier = running_max(per_batch, batch_col, "batch_max_us", inclusive=False, out="_earlier")
     return (per_batch.join(earlier, batch_col)
                      .select(batch_col, "batch_max_us",
                              (F.col("_earlier") - F.lit(delay_us)).alias("watermark_us")))
 
 
+def attach_watermark(events: DataFrame, marks: DataFrame, batch_col: str) -> DataFrame:
+    """Attach ``watermark_us`` (the watermark of the row's batch) to every row.
+
+    ``marks`` has one row per batch; adaptive execution broadcasts it when
+    its measured size is small, else the join shuffles on the batch.
+    """
+    return events.join(marks.select(batch_col, "watermark_us"), batch_col, "left")
+
+
 def with_batch_watermark(events: DataFrame, batch_col: str, event_us: str, delay_us: int) -> DataFrame:
-    """Attach ``watermark_us`` (the watermark of the row's batch) to every row."""
-    marks = batch_watermarks(events, batch_col, event_us, delay_us).select(batch_col, "watermark_us")
-    return events.join(marks, batch_col, "left")
+    """Attach ``watermark_us`` to every row (computes the batch watermarks first)."""
+    return attach_watermark(events, batch_watermarks(events, batch_col, event_us, delay_us), batch_col)
 
 
-def final_watermark_us(events: DataFrame, event_us: str, delay_us: int):
-    """The watermark after the last batch, as a scalar subquery column."""
-    return events.select((F.max(event_us) - F.lit(delay_us)).alias("wm")).scalar()
+def final_watermark_us(marks: DataFrame, delay_us: int):
+    """The watermark after the last batch, as a scalar subquery over the per-batch table."""
+    return marks.select((F.max("batch_max_us") - F.lit(delay_us)).alias("wm")).scalar()

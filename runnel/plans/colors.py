@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators.decode import decode_timed_colors, good
-from runnel.operators.watermark import batch_watermarks, final_watermark_us, running_max, with_batch_watermark
+from runnel.operators.watermark import attach_watermark, batch_watermarks, final_watermark_us, running_max
 from runnel.operators.windows import direct_window_sum, duration_us, sliding_sum
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import stream_result
@@ -36,24 +36,26 @@ def colors(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
     return good(decode_timed_colors(src))
 
 
-def _kept_and_dropped(spark: SparkSession, root: str, window: str, delay: str) -> DataFrame:
-    """Every valid event with its batch watermark and whether its tumbling window was open."""
+def _kept_and_dropped(spark: SparkSession, root: str, window: str, delay: str) -> tuple[DataFrame, DataFrame]:
+    """Every valid event with its batch watermark and whether its tumbling window was
+    open, plus the per-batch watermark table."""
     size_us, delay_us = duration_us(window), duration_us(delay)
     ev = colors(spark, root).withColumn("event_us", F.col("event_ms") * MS)
-    marked = with_batch_watermark(ev, "batch_id", "event_us", delay_us)
+    marks = batch_watermarks(ev, "batch_id", "event_us", delay_us)
+    marked = attach_watermark(ev, marks, "batch_id")
     win_start = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(size_us))
-    return marked.select("*", win_start.alias("win_us")).withColumn(
+    rows = marked.select("*", win_start.alias("win_us")).withColumn(
         "kept", F.col("watermark_us").isNull() | (F.col("win_us") + size_us > F.col("watermark_us")))
+    return rows, marks
 
 
 def color_window_counts_watermark(spark: SparkSession, root: str, window: str = "2 seconds",
                                   delay: str = "2 seconds") -> DataFrame:
     """Counts per color and window, as an append-mode stream under a watermark emits them."""
     size_us, delay_us = duration_us(window), duration_us(delay)
-    rows = _kept_and_dropped(spark, root, window, delay).where("kept")
-    final_wm = final_watermark_us(colors(spark, root).select((F.col("event_ms") * MS).alias("event_us")),
-                                  "event_us", delay_us)
-    counts = rows.groupBy("win_us", "color").count()
+    rows, marks = _kept_and_dropped(spark, root, window, delay)
+    final_wm = final_watermark_us(marks, delay_us)
+    counts = rows.where("kept").groupBy("win_us", "color").count()
     return counts.where(F.col("win_us") + size_us <= final_wm).select(
         F.timestamp_micros("win_us").alias("start"),
         F.timestamp_micros(F.col("win_us") + size_us).alias("end"), "color", "count")
@@ -62,7 +64,7 @@ def color_window_counts_watermark(spark: SparkSession, root: str, window: str =
 def color_late_rows(spark: SparkSession, root: str, window: str = "2 seconds",
                     delay: str = "2 seconds") -> DataFrame:
     """Valid events dropped as too late, with the watermark that dropped each."""
-    rows = _kept_and_dropped(spark, root, window, delay).where(~F.col("kept"))
+    rows = _kept_and_dropped(spark, root, window, delay)[0].where(~F.col("kept"))
     return rows.select("batch_id", "event_time", "color",
                        F.timestamp_micros("watermark_us").alias("watermark"))
 
@@ -110,14 +112,15 @@ def win_output_modes(spark: SparkSession, root: str, size: str = "20 minutes", s
 
     size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
     ev = colors(spark, root).select("batch_id", (F.col("event_ms") * MS).alias("event_us"))
-    marked = with_batch_watermark(ev, "batch_id", "event_us", delay_us)
+    marks = batch_watermarks(ev, "batch_id", "event_us", delay_us)
+    marked = attach_watermark(ev, marks, "batch_id")
     fan = -(-size_us // slide_us)
     last_start = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(slide_us))
     starts = F.sequence(last_start - F.lit((fan - 1) * slide_us), last_start, F.lit(slide_us))
     pairs = marked.select("watermark_us", "event_us", F.explode(starts).alias("ws")) \
                   .where(F.col("ws") + size_us > F.col("event_us"))
     kept = pairs.where(F.col("watermark_us").isNull() | (F.col("ws") + size_us > F.col("watermark_us")))
-    final_wm = final_watermark_us(ev, "event_us", delay_us)
+    final_wm = final_watermark_us(marks, delay_us)
     append = (kept.groupBy("ws").count().where(F.col("ws") + size_us <= final_wm)
                   .select(F.timestamp_micros("ws").alias("window_start"),
                           F.timestamp_micros(F.col("ws") + size_us).alias("window_end"), "count"))

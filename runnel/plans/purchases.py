@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators.decode import decode_purchases, good, quarantine
-from runnel.operators.watermark import final_watermark_us, with_batch_watermark
+from runnel.operators.watermark import attach_watermark, batch_watermarks, final_watermark_us
 from runnel.operators.windows import direct_window_sum, duration_us, sliding_sum
 from runnel.session import scratch_path
 from runnel.sources.tables import read_table, stream_table
@@ -139,11 +139,12 @@ def purchases_daily_watermarked(spark: SparkSession, root: str, delay: str = "1
         F.floor(F.unix_micros("arrival") / slot_us).cast("bigint").alias("batch"),
         F.unix_micros("time").alias("event_us"), "quantity")
     day_us = duration_us("1 day")
-    marked = with_batch_watermark(rows, "batch", "event_us", delay_us)
+    marks = batch_watermarks(rows, "batch", "event_us", delay_us)
+    marked = attach_watermark(rows, marks, "batch")
     day_start = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(day_us))
     kept = marked.select(day_start.alias("day_us"), "quantity", "watermark_us").where(
         F.col("watermark_us").isNull() | (F.col("day_us") + day_us > F.col("watermark_us")))
-    final_wm = final_watermark_us(rows, "event_us", delay_us)
+    final_wm = final_watermark_us(marks, delay_us)
     totals = kept.groupBy("day_us").agg(F.sum("quantity").alias("totalQuantity"))
     return totals.where(F.col("day_us") + day_us <= final_wm).select(
         F.timestamp_micros("day_us").alias("start"),
