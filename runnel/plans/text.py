@@ -18,7 +18,7 @@ from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import stream_result
 
 TABLE = "text_lines"
-# Lexicon terms are a fixed reference list; above this many rows the join
+# The lexicon is a fixed word list; above this many rows the join
 # falls back to a shuffle instead of a broadcast.
 LEXICON_BROADCAST_MAX_ROWS = 1_000_000
 
