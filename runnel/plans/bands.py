@@ -125,3 +125,27 @@ FROM bands b, wm
 WHERE b.arrival + INTERVAL 3 DAY < wm.w
   AND NOT EXISTS (SELECT 1 FROM m WHERE m.band_id = b.id AND m.band_arrival = b.arrival)
 """
+
+
+def band_guitar_types(spark: SparkSession, root: str) -> DataFrame:
+    """Per band and guitar type: how many of its players' guitars are of that type.
+
+    Players' guitar lists may be empty, null or hold null ids; those add
+    nothing.  Guitars is a fixed catalogue, joined after the explode; players
+    whose band is unknown are left out by the inner join to bands.
+    """
+    players = read_table(spark, root, "players", ["band", "guitars"])
+    owned = players.select("band", F.explode("guitars").alias("guitar_id")).where(F.col("guitar_id").isNotNull())
+    guitars = read_table(spark, root, "guitars", ["id", "guitarType"])
+    bands = read_table(spark, root, "bands", ["id"]).withColumnRenamed("id", "band")
+    typed = owned.join(guitars, F.col("guitar_id") == F.col("id")).join(bands, "band")
+    return typed.groupBy(F.col("band").alias("band_id"), "guitarType").agg(F.count(F.lit(1)).alias("guitars"))
+
+
+BAND_GUITAR_TYPES_SQL = """
+SELECT p.band AS band_id, g.guitarType, count(*) AS guitars
+FROM (SELECT band, unnest(guitars) AS guitar_id FROM players) p
+JOIN guitars g ON g.id = p.guitar_id
+JOIN bands b ON b.id = p.band
+GROUP BY p.band, g.guitarType
+"""
