@@ -6,7 +6,8 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -85,27 +86,24 @@ def ensure_dir(path: str) -> str:
     return path
 
 
-_SHIPPED: set[str] = set()
+def ship_package(spark: SparkSession) -> None:
+    """Let Python code of this package run on every executor.
 
+    Functions that Spark sends to its Python workers are pickled with this
+    package's code in them, so executors need no copy of the package and no
+    folder that they share with the driver program.
+    """
+    import runnel
 
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable by Python workers on every executor.
+    cloudpickle.register_pickle_by_value(runnel)
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the cluster's checkpoint folder and read it from there.
 
-    Jobs whose per-partition code is Python (state functions, row writers,
-    partition pushers) pickle references to this package.  The package is
-    zipped once per Spark application into the shared folder and added with
-    ``addPyFile``, as ``--py-files`` would do at submit time.
+    Later plans start from the stored rows, also after executors were lost.
     """
-    import shutil
-
-    sc = spark.sparkContext
-    app = sc.applicationId
-    if app in _SHIPPED:
-        return
-    pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    target = scratch_path(spark, "pyfiles")
-    os.makedirs(local_path(target), exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local_path(target), "runnel"), "zip",
-                                  root_dir=os.path.dirname(pkg_dir), base_dir=os.path.basename(pkg_dir))
-    sc.addPyFile(archive)
-    _SHIPPED.add(app)
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_dir(df.sparkSession))
+    return df.checkpoint()
