@@ -1,7 +1,8 @@
 """Tell toxic texts apart with a chain of linear models, one per category.
 
 The categories are predicted one after the other.  Each model sees which
-telling words a text holds and the probabilities of the categories before it.
+telling beginnings of words a text holds, so that it knows a word in all its
+forms, and the probabilities of the categories before it.
 While training, those probabilities come from models that have not seen the
 text (out-of-fold), so that a later model learns how far to trust an earlier
 one on new texts.
@@ -25,6 +26,10 @@ WORD = re.compile(r"[^\W\d_]{2,}")
 INSULTS = ("idiot", "moron", "loser", "clown", "stupid")
 CONTEMPT = ("trash", "scum", "worthless", "pathetic", "disgusting")
 CHAIN = ("insult", "contempt", "toxic")
+#: Letters of the beginnings of words that can be telling; a shorter word is its own beginning.
+LETTERS = range(3, 9)
+#: Words whose telling beginnings a model remembers before it starts anew.
+REMEMBERED_WORDS = 1_000_000
 
 
 def words_in(text: str | None) -> set[str]:
@@ -32,6 +37,10 @@ def words_in(text: str | None) -> set[str]:
     return set(WORD.findall(text.lower())) if text else set()
 
 
+def beginnings(words: set[str]) -> set[str]:
+    return {w[:n] for w in words for n in LETTERS}
+
+
 def fit_linear(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 12) -> np.ndarray:
     """Weights of a logistic regression, the last one its constant, by Newton's method."""
     x = np.hstack([x, np.ones((len(x), 1))])
@@ -70,24 +79,36 @@ def without_copies(words: list[set[str]], hashes: int = 24, seed: int = 5) -> li
 
 @dataclass
 class ToxicityChain:
-    """Telling words and, for each category in turn, the weights of its model."""
+    """Telling beginnings of words and, for each category in turn, the weights of its model."""
     vocabulary: dict[str, int]
     weights: dict[str, np.ndarray] = field(default_factory=dict)
+    known: set[str] = field(default_factory=set)
+    telling: dict[str, list[int]] = field(default_factory=dict)
 
     def _presence(self, words: list[set[str]]) -> np.ndarray:
         x = np.zeros((len(words), len(self.vocabulary)))
         for row, own in enumerate(words):
-            x[row, [self.vocabulary[w] for w in own & self.vocabulary.keys()]] = 1
+            if len(self.known) > REMEMBERED_WORDS:
+                self.known.clear()
+                self.telling.clear()
+            new = own - self.known
+            self.known |= new
+            for w in new:
+                if found := beginnings({w}) & self.vocabulary.keys():
+                    self.telling[w] = [self.vocabulary[b] for b in found]
+            for w in own & self.telling.keys():
+                x[row, self.telling[w]] = 1
         return x
 
     @classmethod
     def fit(cls, texts: list[str | None], labels: dict[str, np.ndarray], vocabulary: int = 300,
-            least_texts: int = 4, folds: int = 5) -> ToxicityChain:
+            least_texts: int = 4, least_difference: float = 20, folds: int = 5) -> ToxicityChain:
         """Learn the categories of ``labels`` in their order.
 
-        The ``vocabulary`` words whose presence differs most between texts with
-        and without any category are the features; each occurs in at least
-        ``least_texts`` texts.
+        The features are at most ``vocabulary`` beginnings of words, each in at
+        least ``least_texts`` texts, whose presence differs most between texts
+        with and without any category: by a chi-squared statistic of at least
+        ``least_difference``.  None of them is the beginning of another.
         """
         words = [words_in(t) for t in texts]
         kept = without_copies(words)
@@ -95,18 +116,21 @@ class ToxicityChain:
         positive = np.max([*labels.values()], axis=0) > 0 if kept else np.empty(0, bool)
         counts: dict[str, list[int]] = {}
         for own, is_positive in zip(words, positive):
-            for w in own:
+            for w in beginnings(own):
                 counts.setdefault(w, [0, 0])[int(is_positive)] += 1
         n1, n = int(positive.sum()), len(words)
 
         def difference(word: str) -> float:
-            """Chi-squared statistic of the word's presence against the labels."""
+            """Chi-squared statistic of the presence of a beginning against the labels."""
             c0, c1 = counts[word]
             expected = (c0 + c1) * n1 / n
             return (c1 - expected) ** 2 / (expected * (1 - n1 / n) * (1 - (c0 + c1) / n) + 1e-9)
 
-        telling = [w for w, c in counts.items() if sum(c) >= least_texts] if 0 < n1 < n else []
-        telling = sorted(telling, key=lambda w: (-difference(w), w))[:vocabulary]
+        scores = {w: difference(w) for w, c in counts.items() if sum(c) >= least_texts} if 0 < n1 < n else {}
+        telling: list[str] = []
+        for w in sorted((w for w in scores if scores[w] >= least_difference), key=lambda w: (-scores[w], -len(w), w)):
+            if len(telling) < vocabulary and not any(w.startswith(v) or v.startswith(w) for v in telling):
+                telling.append(w)
         chain = cls({w: i for i, w in enumerate(telling)})
         x, fold = chain._presence(words), np.arange(n) % folds
         for name, y in labels.items():
@@ -157,7 +181,7 @@ def toxicity(text: Column, chain: ToxicityChain) -> Column:
     return score(text)
 
 
-def rate_documents(spark: SparkSession, root: str, threshold: float = 0.3) -> DataFrame:
+def rate_documents(spark: SparkSession, root: str, threshold: float = 0.2) -> DataFrame:
     """The probability of each category for every document, and whether it ``is_toxic``."""
     docs = read(spark, root, "documents", ["doc_id", "text"])
     chain = learn_toxicity(docs, read(spark, root, "labels", ["doc_id", "toxic"]))
