@@ -11,6 +11,7 @@ one on new texts.
 from __future__ import annotations
 
 import re
+import zlib
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.llm.common import labelled_sample, read
-from runnel.session import ship_package
+from runnel.session import checkpointed, ship_package
 
 WORD = re.compile(r"[^\W\d_]{2,}")
 #: Words that tell which kind of toxicity a labelled text has; texts are labelled toxic or not, without a kind.
@@ -57,23 +58,28 @@ def predict_linear(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x @ weights[:-1] + weights[-1], -30, 30)))
 
 
-def without_copies(words: list[set[str]], hashes: int = 24, seed: int = 5) -> list[int]:
-    """Positions of texts that share no pair of smallest word hashes with an earlier one.
+def sketch(words: set[str], hashes: int = 24, seed: int = 5) -> list[int]:
+    """Keys of which texts with nearly the same words share most, and others hardly any."""
+    if not words:
+        return []
+    mixed = np.random.default_rng(seed).integers(1, 2**61, hashes, dtype=np.uint64) | np.uint64(1)
+    values = np.array([zlib.crc32(w.encode("utf-8", "replace")) + 1 for w in words], np.uint64)
+    values = values * np.uint64(0x9E3779B97F4A7C15)
+    least = ((values ^ (values >> np.uint64(29)))[:, None] * mixed).min(axis=0)
+    return [hash((i, int(least[i]), int(least[i + 1]))) for i in range(0, hashes, 2)]
+
+
+def without_copies(sketches: list[list[int]]) -> list[int]:
+    """Positions of texts that share at most two keys of their sketches with those before them.
 
     A text copied many times would otherwise make all of its words look telling.
     """
-    mixed, seen, kept = np.random.default_rng(seed).integers(1, 2**61, hashes, dtype=np.uint64) | np.uint64(1), set(), []
-    codes: dict[str, int] = {}
-    for at, own in enumerate(words):
-        if own:
-            values = np.array([codes.setdefault(w, len(codes) + 1) for w in own], np.uint64)
-            values = values * np.uint64(0x9E3779B97F4A7C15)
-            least = ((values ^ (values >> np.uint64(29)))[:, None] * mixed).min(axis=0)
-            bands = {(i, int(least[i]), int(least[i + 1])) for i in range(0, hashes, 2)}
-            if len(bands & seen) > 2:
-                continue
-            seen |= bands
-        kept.append(at)
+    seen: set[int] = set()
+    kept = []
+    for at, keys in enumerate(sketches):
+        if len(seen.intersection(keys)) <= 2:
+            seen.update(keys)
+            kept.append(at)
     return kept
 
 
@@ -101,38 +107,17 @@ class ToxicityChain:
         return x
 
     @classmethod
-    def fit(cls, texts: list[str | None], labels: dict[str, np.ndarray], vocabulary: int = 300,
-            least_texts: int = 4, least_difference: float = 20, folds: int = 5) -> ToxicityChain:
+    def fit(cls, vocabulary: list[str], found: list[list[int]], labels: dict[str, np.ndarray],
+            folds: int = 5) -> ToxicityChain:
         """Learn the categories of ``labels`` in their order.
 
-        The features are at most ``vocabulary`` beginnings of words, each in at
-        least ``least_texts`` texts, whose presence differs most between texts
-        with and without any category: by a chi-squared statistic of at least
-        ``least_difference``.  None of them is the beginning of another.
+        ``found`` holds for each text the places in ``vocabulary`` of the
+        beginnings that its words have.
         """
-        words = [words_in(t) for t in texts]
-        kept = without_copies(words)
-        words, labels = [words[i] for i in kept], {k: np.asarray(v)[kept].astype(float) for k, v in labels.items()}
-        positive = np.max([*labels.values()], axis=0) > 0 if kept else np.empty(0, bool)
-        counts: dict[str, list[int]] = {}
-        for own, is_positive in zip(words, positive):
-            for w in beginnings(own):
-                counts.setdefault(w, [0, 0])[int(is_positive)] += 1
-        n1, n = int(positive.sum()), len(words)
-
-        def difference(word: str) -> float:
-            """Chi-squared statistic of the presence of a beginning against the labels."""
-            c0, c1 = counts[word]
-            expected = (c0 + c1) * n1 / n
-            return (c1 - expected) ** 2 / (expected * (1 - n1 / n) * (1 - (c0 + c1) / n) + 1e-9)
-
-        scores = {w: difference(w) for w, c in counts.items() if sum(c) >= least_texts} if 0 < n1 < n else {}
-        telling: list[str] = []
-        for w in sorted((w for w in scores if scores[w] >= least_difference), key=lambda w: (-scores[w], -len(w), w)):
-            if len(telling) < vocabulary and not any(w.startswith(v) or v.startswith(w) for v in telling):
-                telling.append(w)
-        chain = cls({w: i for i, w in enumerate(telling)})
-        x, fold = chain._presence(words), np.arange(n) % folds
+        chain, n = cls({w: i for i, w in enumerate(vocabulary)}), len(found)
+        x, fold = np.zeros((n, len(vocabulary))), np.arange(n) % folds
+        for row, own in enumerate(found):
+            x[row, own] = 1
         for name, y in labels.items():
             if n <= folds:  # too few texts to hold any out
                 chain.weights[name] = np.zeros(x.shape[1] + 1)
@@ -155,6 +140,32 @@ class ToxicityChain:
         return pd.DataFrame(out, columns=list(self.weights))
 
 
+def telling_beginnings(texts: DataFrame, most: int = 300, least_texts: int = 4,
+                       least_difference: float = 20) -> list[str]:
+    """Beginnings of words whose presence differs most between toxic and other texts.
+
+    ``texts`` has ``toxic`` and ``words``, each text's distinct words.  A
+    beginning is in at least ``least_texts`` texts and has a chi-squared
+    statistic of at least ``least_difference``; none is the beginning of another.
+    """
+    n, n1 = texts.agg(F.count("*"), F.sum("toxic")).first()
+    if not n1 or n1 == n:
+        return []
+    begun = F.array_distinct(F.flatten(F.transform("words", lambda w: F.array(*[F.substring(w, 1, k) for k in LETTERS]))))
+    counts = (texts.select("toxic", F.explode(begun).alias("start")).groupBy("start")
+              .agg(F.count("*").alias("texts"), F.sum("toxic").alias("hits")).where(F.col("texts") >= least_texts))
+    expected = F.col("texts") * F.lit(n1 / n)
+    spread = expected * F.lit(1 - n1 / n) * (1 - F.col("texts") / n) + 1e-9
+    scored = counts.withColumn("difference", (F.col("hits") - expected) ** 2 / spread)
+    best = scored.where(F.col("difference") >= least_difference).orderBy(
+        F.desc("difference"), F.desc(F.length("start")), "start").limit(50 * most)
+    chosen: list[str] = []
+    for row in best.collect():
+        if len(chosen) < most and not any(row["start"].startswith(c) or c.startswith(row["start"]) for c in chosen):
+            chosen.append(row["start"])
+    return chosen
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> ToxicityChain:
     """Fit the chain on at most ``rows`` labelled documents.
 
@@ -163,13 +174,29 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, rows: int = 8000) -> Toxi
     With no labelled text, nothing is toxic.
     """
     ship_package(docs.sparkSession)
-    found = labelled_sample(docs, labels.select("doc_id", "toxic"), rows)
-    known = F.udf(lambda text: sorted(words_in(text)), "array<string>")
-    found = found.select("doc_id", "toxic", known("text").alias("words")).orderBy("doc_id").collect()
-    toxic = np.array([r["toxic"] for r in found])
-    kind = lambda terms: np.array([r["toxic"] and not set(terms).isdisjoint(r["words"]) for r in found])
-    return ToxicityChain.fit([" ".join(r["words"]) for r in found],
-                             dict(zip(CHAIN, (kind(INSULTS), kind(CONTEMPT), toxic))))
+
+    @F.udf("words array<string>, sketch array<long>")
+    def describe(text):
+        words = words_in(text)
+        return sorted(words), sketch(words)
+
+    found = checkpointed(labelled_sample(docs, labels.select("doc_id", "toxic"), rows)
+                         .select("doc_id", "toxic", describe("text").alias("x")).select("doc_id", "toxic", "x.*"))
+    sketches = found.select("doc_id", "sketch").orderBy("doc_id").collect()
+    kept = [(sketches[i]["doc_id"],) for i in without_copies([r["sketch"] for r in sketches])]
+    ids = docs.sparkSession.createDataFrame(kept, "doc_id long").distinct()
+    texts = found.drop("sketch").join(F.broadcast(ids), "doc_id")
+    chain = ToxicityChain({w: i for i, w in enumerate(telling_beginnings(texts))})
+
+    @F.udf("array<int>")
+    def places(words):
+        return sorted({chain.vocabulary[b] for b in beginnings(set(words)) & chain.vocabulary.keys()})
+
+    holds = lambda terms: (F.arrays_overlap("words", F.array(*map(F.lit, terms))) & (F.col("toxic") > 0)).cast("int")
+    rows = texts.select("doc_id", holds(INSULTS).alias("insult"), holds(CONTEMPT).alias("contempt"), "toxic",
+                        places("words").alias("places")).orderBy("doc_id").collect()
+    return ToxicityChain.fit(list(chain.vocabulary), [r["places"] for r in rows],
+                             {name: np.array([float(r[name]) for r in rows]) for name in CHAIN})
 
 
 def toxicity(text: Column, chain: ToxicityChain) -> Column:
@@ -181,7 +208,7 @@ def toxicity(text: Column, chain: ToxicityChain) -> Column:
     return score(text)
 
 
-def rate_documents(spark: SparkSession, root: str, threshold: float = 0.2) -> DataFrame:
+def rate_documents(spark: SparkSession, root: str, threshold: float = 0.4) -> DataFrame:
     """The probability of each category for every document, and whether it ``is_toxic``."""
     docs = read(spark, root, "documents", ["doc_id", "text"])
     chain = learn_toxicity(docs, read(spark, root, "labels", ["doc_id", "toxic"]))
