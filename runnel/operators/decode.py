@@ -66,8 +66,11 @@ REACTION_JSON_SCHEMA = T.StructType([
     T.StructField("sentAt", T.LongType()),
 ])
 
-# Largest epoch millisecond that still lies in year 9999.
-MAX_EPOCH_MILLIS = 253402300799999
+# Largest epoch millisecond that a timestamp, a 64-bit count of microseconds, can hold.
+MAX_EPOCH_MILLIS = (2**63 - 1) // 1000
+
+# The kinds of JSON values that a field of each type takes; null is always possible.
+JSON_KINDS = {"string": "STRING", "int": "BIGINT", "bigint": "BIGINT", "double": "BIGINT|DOUBLE|FLOAT|DECIMAL.*"}
 
 
 def good(df: DataFrame) -> DataFrame:
@@ -84,13 +87,31 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
 
 
+def json_object(text: Column) -> Column:
+    """``text`` as a variant if it is one complete, strictly valid JSON object; else null.
+
+    Text around the object, a second object, single quotes, ``NaN`` and a
+    field name that occurs twice all make it null.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    only = F.try_variant_get(listed, "$[0]", "variant")
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single & F.schema_of_variant(only).startswith("OBJECT"), only)
+
+
 def _parse_json_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse ``text`` as one JSON object; return (struct, parsed-cleanly flag)."""
+    """Parse ``text`` as one JSON object; return (struct, parsed-cleanly flag).
+
+    A value of another kind than its field's, such as a number for a text,
+    makes the record bad.
+    """
     parsed = F.from_json(text, _with_corrupt(schema),
                          {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    trimmed = F.trim(text)
-    clean = (text.isNotNull() & trimmed.startswith("{") & trimmed.endswith("}")
-             & parsed.isNotNull() & parsed.getField(CORRUPT).isNull())
+    whole = json_object(text)
+    clean = whole.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
+    for field in schema.fields:
+        kind = F.schema_of_variant(F.try_variant_get(whole, f"$.{field.name}", "variant"))
+        clean = clean & F.coalesce(kind.rlike(f"^(VOID|{JSON_KINDS[field.dataType.simpleString()]})$"), F.lit(True))
     return parsed, F.coalesce(clean, F.lit(False))
 
 
@@ -181,11 +202,12 @@ def decode_envelopes(df: DataFrame) -> DataFrame:
 def decode_reactions(df: DataFrame) -> DataFrame:
     """Reaction-time clicks from broker records of the reactions topic.
 
-    Good when the value is one JSON object with non-null integer
+    Good when the value is valid UTF-8 and one JSON object with non-null integer
     ``subject``, ``seq``, ``deltaTime`` and ``sentAt`` and text ``session``.
     """
     text = F.col("value").cast("string")
     parsed, ok = _parse_json_object(text, REACTION_JSON_SCHEMA)
+    ok = ok & F.is_valid_utf8(text)
     fields = ["subject", "session", "seq", "deltaTime", "sentAt"]
     for f in fields:
         ok = ok & parsed.getField(f).isNotNull()

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runnel.functions.text import upper_full
-from runnel.operators.decode import CAR_FIELDS, CAR_SCHEMA, conform, decode_cars, good, quarantine
+from runnel.operators.decode import CAR_FIELDS, CAR_SCHEMA, conform, decode_cars, good, json_object
 from runnel.session import local_path, scratch_path, ship_package
 from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.runner import await_done, stream_result
+from runnel.streaming.runner import await_done, ingest, stream_result
 from runnel.streaming.sinks import (
     FolderReceiver, FolderRowStore, RowWriter, batch_folder_writer, partition_push_writer,
 )
@@ -61,24 +61,10 @@ def typed_cars(spark: SparkSession, root: str, stream: bool = True) -> DataFrame
 
 
 def car_json_ingest(spark: SparkSession, root: str, output: str | None = None,
-                    rejects: str | None = None) -> DataFrame:
+                    rejects: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream car JSON, write typed cars to a checkpointed folder, quarantine bad records."""
-    output = output or scratch_path(spark, "cars")
-    rejects = rejects or scratch_path(spark, "car-rejects")
-    decoded = decoded_cars(spark, root)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good(batch).select("record_id", *CAR_FIELDS).write.mode("overwrite").parquet(
-            f"{output}/batch_id={batch_id}")
-        quarantine(batch, ["record_id"]).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
-        batch.unpersist()
-
-    query = (decoded.writeStream.foreachBatch(write)
-             .option("checkpointLocation", scratch_path(spark, "cars-checkpoint"))
-             .trigger(availableNow=True).start())
-    await_done(query)
-    return spark.read.schema(RECORD_SCHEMA).parquet(output).select(*RECORD_SCHEMA.fieldNames())
+    return ingest(spark, decoded_cars(spark, root), "cars", ["record_id", *CAR_FIELDS], ["record_id"],
+                  output, rejects, checkpoint)
 
 
 CAR_JSON_INGEST_SQL = CARS_SQL
@@ -129,8 +115,9 @@ def car_json_schema_inference(spark: SparkSession, root: str) -> DataFrame:
     holding all non-null values is chosen per field: bigint < double < string.
     """
     values = read_table(spark, root, TABLE, ["value"])
-    # Cut-off or non-object values give a null map and drop out of the explode.
-    fields = values.select(F.explode(F.from_json("value", "map<string,variant>")).alias("field", "v"))
+    # Text that is not one JSON object gives a null map and drops out of the explode.
+    whole = F.when(json_object(F.col("value")).isNotNull(), F.col("value"))
+    fields = values.select(F.explode(F.from_json(whole, "map<string,variant>")).alias("field", "v"))
     kind = F.schema_of_variant(F.col("v"))
     rank = (F.when(F.col("v").isNull() | (kind == "VOID"), 0)
             .when(kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), 1)

@@ -11,12 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.operators.decode import decode_purchases, good, quarantine
+from runnel.operators.decode import decode_purchases, good
 from runnel.operators.watermark import attach_watermark, batch_watermarks, final_watermark_us
 from runnel.operators.windows import direct_window_sum, duration_us, sliding_sum
-from runnel.session import scratch_path
 from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.runner import await_done, stream_result
+from runnel.streaming.runner import ingest, stream_result
 
 TABLE = "purchase_records"
 PURCHASE_COLUMNS = ["file_name", "arrival", "id", "time", "item", "quantity"]
@@ -52,24 +51,10 @@ def purchases(spark: SparkSession, root: str, stream: bool = False) -> DataFrame
 
 
 def purchase_json_ingest(spark: SparkSession, root: str, output: str | None = None,
-                         rejects: str | None = None) -> DataFrame:
+                         rejects: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Read purchase JSON with the declared schema; store typed rows, quarantine bad lines."""
-    output = output or scratch_path(spark, "purchases")
-    rejects = rejects or scratch_path(spark, "purchase-rejects")
-    decoded = decoded_purchases(spark, root, stream=True)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good(batch).select(*PURCHASE_COLUMNS).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        quarantine(batch, ["file_name"]).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
-        batch.unpersist()
-
-    query = (decoded.writeStream.foreachBatch(write)
-             .option("checkpointLocation", scratch_path(spark, "purchases-checkpoint"))
-             .trigger(availableNow=True).start())
-    await_done(query)
-    schema = good(decoded).select(*PURCHASE_COLUMNS).schema
-    return spark.read.schema(schema).parquet(output).select(*PURCHASE_COLUMNS)
+    return ingest(spark, decoded_purchases(spark, root, stream=True), "purchases", PURCHASE_COLUMNS, ["file_name"],
+                  output, rejects, checkpoint)
 
 
 PURCHASE_JSON_INGEST_SQL = PURCHASES_SQL

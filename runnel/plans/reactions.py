@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from runnel.functions.text import upper_full
-from runnel.operators.decode import decode_envelopes, decode_reactions, good, quarantine
+from runnel.operators.decode import decode_envelopes, decode_reactions, good
 from runnel.operators.sessions import gap_sessions
 from runnel.session import scratch_path
 from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.runner import await_done, stream_result
+from runnel.streaming.runner import ingest, stream_result
 
 TABLE = "kafka_messages"
 CLICK_COLUMNS = ["partition", "offset", "subject", "session", "seq", "deltaTime", "sentAt"]
@@ -49,9 +49,14 @@ def _messages(spark: SparkSession, root: str, stream: bool = False) -> DataFrame
     return stream_table(spark, root, TABLE) if stream else read_table(spark, root, TABLE)
 
 
-def kafka_topic_read(spark: SparkSession, root: str) -> DataFrame:
-    """Every record of every topic with key and value decoded as UTF-8 text, checkpointed."""
-    return stream_result(spark, decode_envelopes(_messages(spark, root, stream=True)), "topic-read", "append")
+def kafka_topic_read(spark: SparkSession, root: str, output: str | None = None,
+                     checkpoint: str | None = None) -> DataFrame:
+    """Every record of every topic with key and value decoded as UTF-8 text.
+
+    With the ``output`` and ``checkpoint`` of an earlier run, it reads on from there.
+    """
+    records = decode_envelopes(_messages(spark, root, stream=True))
+    return stream_result(spark, records, "topic-read", "append", output, checkpoint)
 
 
 KAFKA_TOPIC_READ_SQL = """
@@ -114,24 +119,10 @@ def reaction_records(spark: SparkSession, root: str, stream: bool = False) -> Da
 
 
 def kafka_reactions_decode(spark: SparkSession, root: str, output: str | None = None,
-                           rejects: str | None = None) -> DataFrame:
+                           rejects: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Stream the reactions topic from the earliest offset into typed clicks; quarantine bad records."""
-    output = output or scratch_path(spark, "reactions")
-    rejects = rejects or scratch_path(spark, "reaction-rejects")
-    decoded = reaction_records(spark, root, stream=True)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good(batch).select(*CLICK_COLUMNS).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        quarantine(batch, ["partition", "offset"]).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
-        batch.unpersist()
-
-    query = (decoded.writeStream.foreachBatch(write)
-             .option("checkpointLocation", scratch_path(spark, "reactions-checkpoint"))
-             .trigger(availableNow=True).start())
-    await_done(query)
-    schema = good(decoded).select(*CLICK_COLUMNS).schema
-    return spark.read.schema(schema).parquet(output).select(*CLICK_COLUMNS)
+    return ingest(spark, reaction_records(spark, root, stream=True), "reactions", CLICK_COLUMNS, ["partition", "offset"],
+                  output, rejects, checkpoint)
 
 
 KAFKA_REACTIONS_DECODE_SQL = REACTIONS_SQL
@@ -180,11 +171,11 @@ def reaction_time_quantiles(spark: SparkSession, root: str, accuracy: int = 10_0
         "subject", "clicks", F.col("q")[0].cast("int").alias("median_ms"), F.col("q")[1].cast("int").alias("p95_ms"))
 
 
-def distinct_subjects_per_hour_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Distinct clicking subjects per UTC hour of ``sentAt``, estimated with HyperLogLog++."""
+def distinct_subjects_per_hour_approx(spark: SparkSession, root: str, bits: int = 12) -> DataFrame:
+    """Distinct clicking subjects per UTC hour of ``sentAt``, estimated with sketches of ``2 ** bits`` registers."""
     c = clicks(spark, root)
     return c.groupBy(F.date_trunc("hour", "sentAt").alias("window_start")).agg(
-        F.approx_count_distinct("subject", rsd).alias("subjects"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("subject", bits)).alias("subjects"))
 
 
 def reaction_sessions_gap(spark: SparkSession, root: str, gap: str = SESSION_GAP) -> DataFrame:
@@ -216,14 +207,16 @@ def rolling_average(clicks_df: DataFrame, n: int = ROLLING_ROWS) -> DataFrame:
         (F.sum(F.col("deltaTime").cast("bigint")).over(w) / F.count(F.lit(1)).over(w)).alias("rolling_avg"))
 
 
-def reactions_rolling_average(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+def reactions_rolling_average(spark: SparkSession, root: str, table: str | None = None, landing: str | None = None,
+                              rejects: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Study job: stream clicks in (with quarantine), then keep rolling averages in a table.
 
     The stream lands decoded clicks in a replay-safe clicks table; the
     averages are computed over that table with retries dropped and written to
-    ``table``.  A restart resumes the stream from its checkpoint.
+    ``table``.  With the ``landing``, ``rejects`` and ``checkpoint`` folders of
+    an earlier run, the stream goes on from where that run stopped.
     """
-    landed = kafka_reactions_decode(spark, root)
+    landed = kafka_reactions_decode(spark, root, landing, rejects, checkpoint)
     table = table or scratch_path(spark, "rolling-averages")
     rolling_average(dedupe_clicks(landed)).write.mode("overwrite").parquet(table)
     return spark.read.parquet(table)

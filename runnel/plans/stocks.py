@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.operators.decode import decode_stock_lines, good, quarantine
-from runnel.session import scratch_path
-from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.runner import await_done
+from runnel.operators.decode import decode_stock_lines
+from runnel.sources.tables import stream_table
+from runnel.streaming.runner import ingest
 
 TABLE = "stock_lines"
 NEW_FILES_SINCE = "2024-03-16 00:00:00"
-COLUMNS = ["file_name", "line_no", "company", "date", "value"]
+KEYS = ["file_name", "line_no"]
+COLUMNS = [*KEYS, "company", "date", "value"]
 
 # Good stock lines as DuckDB sees them.
 STOCKS_SQL = r"""
@@ -30,45 +30,30 @@ WHERE len(tk) >= 3 AND regexp_full_match(tk[2], '[A-Z][a-z]{2} [1-9][0-9]? [0-9]
 """
 
 
-def _ingest(spark: SparkSession, src: DataFrame, name: str, output: str | None, rejects: str | None) -> DataFrame:
-    """Decode a stream of stock lines; store typed rows and quarantine bad lines per micro-batch."""
-    output = output or scratch_path(spark, name)
-    rejects = rejects or scratch_path(spark, f"{name}-rejects")
-    decoded = decode_stock_lines(src).withColumnRenamed("value", "line").withColumnRenamed("price", "value")
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        good(batch).select(*COLUMNS).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
-        quarantine(batch, ["file_name", "line_no"], "line").write.mode("overwrite").parquet(
-            f"{rejects}/batch_id={batch_id}")
-        batch.unpersist()
-
-    query = (decoded.writeStream.foreachBatch(write)
-             .option("checkpointLocation", scratch_path(spark, f"{name}-checkpoint"))
-             .trigger(availableNow=True).start())
-    await_done(query)
-    schema = good(decoded).select(*COLUMNS).schema
-    return spark.read.schema(schema).parquet(output).select(*COLUMNS)
+def _decoded(src: DataFrame) -> DataFrame:
+    return decode_stock_lines(src).withColumnRenamed("value", "line").withColumnRenamed("price", "value")
 
 
 def stock_csv_ingest(spark: SparkSession, root: str, output: str | None = None,
-                     rejects: str | None = None) -> DataFrame:
+                     rejects: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Type every stock line as (company, date, price); quarantine the rest."""
-    return _ingest(spark, stream_table(spark, root, TABLE), "stocks", output, rejects)
+    return ingest(spark, _decoded(stream_table(spark, root, TABLE)), "stocks", COLUMNS, KEYS,
+                  output, rejects, checkpoint, text="line")
 
 
 STOCK_CSV_INGEST_SQL = f"SELECT file_name, line_no, company, date, value FROM ({STOCKS_SQL})"
 
 
 def stock_new_files_only(spark: SparkSession, root: str, since: str = NEW_FILES_SINCE,
-                         output: str | None = None, rejects: str | None = None) -> DataFrame:
+                         output: str | None = None, rejects: str | None = None,
+                         checkpoint: str | None = None) -> DataFrame:
     """Ingest only lines of files that landed at or after ``since`` (the first start).
 
     ``since`` is a fixed instant, not the restart time, so a restarted job
     keeps skipping the same old files; a file is wholly in or out.
     """
     src = stream_table(spark, root, TABLE).where(F.col("file_time") >= F.lit(since).cast("timestamp"))
-    return _ingest(spark, src, "new-stocks", output, rejects)
+    return ingest(spark, _decoded(src), "new-stocks", COLUMNS, KEYS, output, rejects, checkpoint, text="line")
 
 
 STOCK_NEW_FILES_ONLY_SQL = f"""

@@ -20,7 +20,6 @@ from runnel.streaming.runner import stream_result
 TABLE = "text_lines"
 # The lexicon is a fixed word list; above this many rows the join
 # falls back to a shuffle instead of a broadcast.
-LEXICON_BROADCAST_MAX_ROWS = 1_000_000
 
 
 def chat_words(lines: DataFrame) -> DataFrame:
@@ -253,10 +252,10 @@ SELECT * FROM r WHERE rank <= 10
 """
 
 
-def distinct_words_per_hour_approx(spark: SparkSession, root: str, rsd: float = 0.02) -> DataFrame:
-    """Distinct chat words per arrival hour, estimated with HyperLogLog++ (relative error ``rsd``)."""
+def distinct_words_per_hour_approx(spark: SparkSession, root: str, bits: int = 12) -> DataFrame:
+    """Distinct chat words per arrival hour, estimated with sketches of ``2 ** bits`` registers."""
     return (_hourly_words(spark, root).groupBy("window_start")
-            .agg(F.approx_count_distinct("word", rsd).alias("distinct_words")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("word", bits)).alias("distinct_words")))
 
 
 # ---- sentiment ----
@@ -269,17 +268,10 @@ def text_sentiment(spark: SparkSession, root: str) -> DataFrame:
 
 
 def score_lines(lines: DataFrame, terms: DataFrame) -> DataFrame:
-    """Sum lexicon scores over each line's words; lines without a match score 0.
-
-    The lexicon is broadcast when its row count is within
-    ``LEXICON_BROADCAST_MAX_ROWS``; otherwise the join shuffles.
-    """
+    """Sum lexicon scores over each line's words; lines without a match score 0."""
     words = lines.select("line_id", F.explode_outer(split_words("value")).alias("word")) \
                  .select("line_id", lower_full("word").alias("term"))
     lexicon = terms.select("term", F.col("score").cast("bigint").alias("score"))
-    small = lexicon.limit(LEXICON_BROADCAST_MAX_ROWS + 1).count() <= LEXICON_BROADCAST_MAX_ROWS
-    if small:
-        lexicon = F.broadcast(lexicon)
     scored = words.join(lexicon, "term", "left")
     return scored.groupBy("line_id").agg(
         F.coalesce(F.sum("score"), F.lit(0)).cast("bigint").alias("score"),

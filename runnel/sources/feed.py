@@ -89,7 +89,7 @@ def read_feed(spark: SparkSession, folder: str, schema: StructType | str) -> Dat
 
 
 def ingest_feed(spark: SparkSession, folder: str, schema: StructType | str, output: str,
-                checkpoint: str, timeout_s: int = 1800) -> DataFrame:
+                checkpoint: str) -> DataFrame:
     """Append every segment present now to ``output`` (Parquet, exactly-once) and stop.
 
     Python stream readers run with a processing-time trigger here; the query

@@ -34,7 +34,6 @@ def subscribe(spark: SparkSession, bootstrap_servers: str, topics: str | list[st
 
 def latest_pairs(spark: SparkSession, bootstrap_servers: str, topics: str | list[str],
                  group_id: str) -> DataFrame:
-    """Key and value strings from the latest offsets, in a consumer group, no auto-commit."""
-    df = subscribe(spark, bootstrap_servers, topics, "latest", extra_options={
-        "kafka.group.id": group_id, "kafka.enable.auto.commit": "false"})
+    """Key and value strings from the latest offsets, in a consumer group; Spark never commits offsets."""
+    df = subscribe(spark, bootstrap_servers, topics, "latest", extra_options={"kafka.group.id": group_id})
     return df.selectExpr("CAST(key AS STRING) AS key", "CAST(value AS STRING) AS value")

@@ -1,16 +1,17 @@
 """Read the raw input tables, either as a bounded frame or as a stream.
 
 Each table is one Parquet dataset named ``<name>.parquet`` under a root
-folder.  Streaming reads watch the root folder with a glob filter for that
-name, so new files of the table that land there are picked up as new
-micro-batches; a fixed schema is taken from the data once, as a static read
-would before the stream starts.
+folder: a single file, or a folder of part files.  A streaming read picks up
+part files that land later as new micro-batches; a fixed schema is taken from
+the data once, as a static read would before the stream starts.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from runnel.session import is_folder
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -27,15 +28,18 @@ def stream_table(spark: SparkSession, root: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of one table.
 
-    A single-file table cannot be streamed by its file path, so the stream
-    watches the root folder and keeps only files called ``<name>.parquet``.
-    ``max_files_per_trigger`` bounds the size of each micro-batch.
+    A folder of part files is streamed as it is.  A single file cannot be
+    streamed by its path, so the stream then watches the root folder and keeps
+    only files called ``<name>.parquet``.  ``max_files_per_trigger`` bounds the
+    size of each micro-batch.
     """
-    schema = spark.read.parquet(table_path(root, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(root, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def read_or_stream(spark: SparkSession, root: str, name: str, stream: bool) -> DataFrame:

@@ -17,15 +17,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from runnel.session import is_local_path, local_path, scratch_path
-
-DEFAULT_TIMEOUT_S = 1800
+from runnel.operators.decode import good, quarantine
+from runnel.session import path_exists, scratch_path
 
 
 @dataclass
@@ -66,24 +63,22 @@ def start(df: DataFrame, output: str, checkpoint: str, output_mode: str = "appen
     return writer.trigger(**trigger).start()
 
 
-def await_done(query: StreamingQuery, timeout_s: int = DEFAULT_TIMEOUT_S) -> None:
-    finished = query.awaitTermination(timeout_s)
-    if not finished:
-        query.stop()
-        raise TimeoutError(f"streaming query did not finish within {timeout_s}s")
-    err = query.exception()
-    if err is not None:
-        raise RuntimeError(f"streaming query failed: {err}")
+def await_done(query: StreamingQuery) -> None:
+    """Wait until the query has finished its input; raises what made it fail."""
+    query.awaitTermination()
 
 
 def run_available(spark: SparkSession, df: DataFrame, name: str, output_mode: str = "append",
-                  output: str | None = None, checkpoint: str | None = None,
-                  timeout_s: int = DEFAULT_TIMEOUT_S) -> StreamRun:
-    """Process everything available with ``availableNow`` and stop."""
+                  output: str | None = None, checkpoint: str | None = None) -> StreamRun:
+    """Process everything available with ``availableNow`` and stop.
+
+    Given the ``output`` and ``checkpoint`` of an earlier run, it goes on from
+    where that run stopped.
+    """
     output = output or scratch_path(spark, f"{name}-out")
     checkpoint = checkpoint or scratch_path(spark, f"{name}-checkpoint")
     query = start(df, output, checkpoint, output_mode)
-    await_done(query, timeout_s)
+    await_done(query)
     return StreamRun(output, checkpoint, query)
 
 
@@ -96,20 +91,43 @@ def read_output(spark: SparkSession, run: StreamRun, output_mode: str,
     """
     if output_mode == "update":
         schema = T.StructType(schema.fields + [T.StructField("batch", T.LongType())])
-        if not _has_files(run.output):
+        if not path_exists(spark, run.output):
             return spark.createDataFrame([], schema)
         return spark.read.schema(schema).option("basePath", run.output).parquet(run.output)
-    if output_mode == "complete" and not _has_files(run.output):
+    if output_mode == "complete" and not path_exists(spark, run.output):
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(run.output)
 
 
-def _has_files(path: str) -> bool:
-    local = local_path(path)
-    return not is_local_path(path) or os.path.exists(local)
-
-
-def stream_result(spark: SparkSession, df: DataFrame, name: str, output_mode: str = "append") -> DataFrame:
+def stream_result(spark: SparkSession, df: DataFrame, name: str, output_mode: str = "append",
+                  output: str | None = None, checkpoint: str | None = None) -> DataFrame:
     """Run ``df`` to completion and return what the sink holds afterwards."""
-    run = run_available(spark, df, name, output_mode)
+    run = run_available(spark, df, name, output_mode, output, checkpoint)
     return read_output(spark, run, output_mode, df.schema)
+
+
+def ingest(spark: SparkSession, decoded: DataFrame, name: str, columns: list[str], keys: list[str],
+           output: str | None = None, rejects: str | None = None, checkpoint: str | None = None,
+           text: str = "value") -> DataFrame:
+    """Store the good rows of a decoded stream in ``output`` and quarantine the others in ``rejects``.
+
+    Each micro-batch has a folder of its own in both, so a replay overwrites
+    instead of duplicating.  Run again with the same three folders, it takes up
+    only what arrived since.  Returns the good rows stored so far.
+    """
+    output = output or scratch_path(spark, name)
+    rejects = rejects or scratch_path(spark, f"{name}-rejects")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        good(batch).select(*columns).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        quarantine(batch, keys, text).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+        batch.unpersist()
+
+    await_done(decoded.writeStream.foreachBatch(write)
+               .option("checkpointLocation", checkpoint or scratch_path(spark, f"{name}-checkpoint"))
+               .trigger(availableNow=True).start())
+    schema = decoded.select(*columns).schema
+    if not path_exists(spark, output):  # there was no input yet
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(output).select(*columns)

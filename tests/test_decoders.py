@@ -64,3 +64,34 @@ def test_purchases(spark):
     assert sorted(got) == ["a", "c"]
     assert got["a"]["time"] == dt.datetime(2024, 3, 5, 12, 0, 0)
     assert got["c"]["quantity"] is None
+
+
+def test_only_whole_strict_json_objects_with_the_right_kinds_pass(spark):
+    from runnel.operators.decode import decode_cars
+    bad = ['{"Name":"a"} garbage }', '{"Name":"a"}{"Name":"b"}', '{"Name":"a"},{"Name":"b"}', "{'Name':'a'}",
+           '{"Horsepower":NaN}', '{"Miles_per_Gallon":"NaN"}', '{"Name":5}', '{"Name":["a"]}', '{"Name":{"a":1}}',
+           '{"Name":"a","Name":"b"}', '[{"Name":"a"}]', '{"Name":"a"', "", "5", None]
+    fine = ['{"Name":"a"}', ' {"Name":null,"Horsepower":5,"Miles_per_Gallon":3} ', '{"Miles_per_Gallon":3.5,"More":[1]}', "{}"]
+    rows = spark.createDataFrame([(i, v) for i, v in enumerate(fine + bad)], "record_id long, value string")
+    passed = {r["record_id"] for r in decode_cars(rows).where("_ok").collect()}
+    assert passed == set(range(len(fine)))
+
+
+def test_dates_after_9999_are_kept(spark):
+    from runnel.operators.decode import decode_reactions, decode_timed_colors
+    late = 300_000_000_000_000
+    colors = spark.createDataFrame([(1, f"{late},red"), (1, f"{2**63 - 1},red")], "batch_id int, value string")
+    assert [tuple(r) for r in decode_timed_colors(colors).selectExpr("_ok", "unix_millis(event_time)").collect()] == [
+        (True, late), (False, None)]
+    click = '{"subject":1,"session":"s","seq":1,"deltaTime":5,"sentAt":%d}' % late
+    clicks = spark.createDataFrame([(0, 0, click.encode()), (0, 1, click.encode().replace(b'"s"', b'"\xff"'))],
+                                   "partition int, offset long, value binary")
+    assert [tuple(r) for r in decode_reactions(clicks).selectExpr("_ok", "unix_millis(sentAt)").collect()] == [
+        (True, late), (False, None)]
+
+
+def test_trailing_line_break_is_no_number(spark):
+    from runnel.functions.parse import strict_decimal, strict_int
+    rows = spark.createDataFrame([("5\n",), ("5\r",), ("5",)], "v string")
+    assert [tuple(r) for r in rows.select(strict_int("v"), strict_decimal("v")).collect()] == [
+        (None, None), (None, None), (5, 5.0)]
