@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from runnel.session import ship_package
+from runnel.session import scratch_path, ship_package
 from runnel.sources.tables import read_table
 
 #: White space that separates words: the space and the control characters from tab to carriage return.
@@ -25,6 +25,13 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once into a table in the cluster's shared folder and read it from there."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> DataFrame:
     """Texts of at most ``rows`` labelled ids, chosen by a hash of the id.
 
