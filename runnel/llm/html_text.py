@@ -43,7 +43,8 @@ def page_lines(page: str) -> list[tuple[str, int]]:
     """The lines of a page outside its frame, each with the length of its text outside links.
 
     A frame element between two lines leaves an empty line there.  Character
-    references are decoded, and white space becomes one space.
+    references are decoded, and white space becomes one space.  A tag that
+    never ends is text.
     """
     lines: list[tuple[str, int]] = []
     parts: list[str] = []
@@ -60,8 +61,6 @@ def page_lines(page: str) -> list[tuple[str, int]]:
 
     while at < len(page):
         found = PART.match(page, at)
-        if not found:  # a tag that never ends
-            break
         at = found.end()
         closing, tag, marks, text = found.groups()
         if text is not None:
