@@ -27,6 +27,8 @@ WORD = re.compile(r"[^\W\d_]{2,}")
 INSULTS = ("idiot", "moron", "loser", "clown", "stupid")
 CONTEMPT = ("trash", "scum", "worthless", "pathetic", "disgusting")
 CHAIN = ("insult", "contempt", "toxic")
+#: Texts with at least this probability are toxic: a missed one costs more than a clean one that is dropped.
+THRESHOLD = 0.2
 #: Letters of the beginnings of words that can be telling; a shorter word is its own beginning.
 LETTERS = range(3, 9)
 #: Words whose telling beginnings a model remembers before it starts anew.
@@ -208,7 +210,7 @@ def toxicity(text: Column, chain: ToxicityChain) -> Column:
     return score(text)
 
 
-def rate_documents(spark: SparkSession, root: str, threshold: float = 0.4) -> DataFrame:
+def rate_documents(spark: SparkSession, root: str, threshold: float = THRESHOLD) -> DataFrame:
     """The probability of each category for every document, and whether it ``is_toxic``."""
     docs = read(spark, root, "documents", ["doc_id", "text"])
     chain = learn_toxicity(docs, read(spark, root, "labels", ["doc_id", "toxic"]))

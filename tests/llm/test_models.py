@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from runnel.llm.common import read
 from runnel.llm.quality_model import learn_quality, quality_score, score_documents
-from runnel.llm.toxicity import learn_toxicity, toxicity
+from runnel.llm.toxicity import THRESHOLD, learn_toxicity, toxicity
 
 
 def test_toxicity_of_texts_that_training_has_not_seen(spark, data_dir):
@@ -13,9 +13,9 @@ def test_toxicity_of_texts_that_training_has_not_seen(spark, data_dir):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 2 == 0
     chain = learn_toxicity(docs, labels.where(~held_out))
     rated = docs.join(labels.where(held_out), "doc_id").select("toxic", toxicity(F.col("text"), chain)["toxic"].alias("p"))
-    hits, misses, wrong = rated.agg(F.expr("count_if(toxic = 1 AND p >= 0.4)"), F.expr("count_if(toxic = 1 AND p < 0.4)"),
-                                    F.expr("count_if(toxic = 0 AND p >= 0.4)")).first()
-    assert hits > 3 * misses and wrong < 0.05 * hits
+    hits, misses, wrong = rated.agg(*[F.expr(f"count_if(toxic = {toxic} AND p {side} {THRESHOLD})")
+                                      for toxic, side in ((1, ">="), (1, "<"), (0, ">="))]).first()
+    assert hits > 5 * misses and wrong < 0.05 * hits, (hits, misses, wrong)
 
 
 def test_quality_of_held_out_texts(spark, data_dir):
