@@ -4,8 +4,9 @@ The page is cut into lines at its block elements and stripped of markup.
 Text lengths are summed over a window that slides over the lines: the main
 text starts where the sum surges and ends where it dives to nothing.  Text in
 links and in elements that frame a page (menus, headers, footers, sidebars,
-notices, adverts, forms, reader comments) has no length there and is never
-kept.
+notices, adverts, forms, reader comments) has no length there.  It is not kept,
+but for links between the texts of one article.  An element around the article
+is no frame, whatever its name.
 """
 
 from __future__ import annotations
@@ -23,12 +24,14 @@ from runnel.llm.common import read
 HIDDEN = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "textarea", "select", "title"}
 #: Elements around the main text.
 FRAME = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "button", "fieldset"}
-#: Words in an element's class, id or role that mark it as frame.
+#: Words that mark an element as frame if its class, id or role is made of them and of PLACES only.
 FRAME_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|"
+    r"ad|ads|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|gdpr|notices?|alert|popup|modal|"
     r"overlay|newsletter|subscribe|signup|login|search|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|"
     r"side|widget\w*|related|recommended|share|sharing|social|comments?|commentlist|disqus|replies|respond|"
-    r"contentinfo|complementary|pagination|pager)(?=$|[\s_-])", re.IGNORECASE)
+    r"contentinfo|complementary|pagination|pager", re.IGNORECASE)
+PLACES = {"site", "page", "main", "top", "bottom", "left", "right", "primary", "secondary", "global", "post", "entry", "box",
+          "block", "bar", "list", "area", "section", "container", "wrapper", "inner", "links", "unit", "slot"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
           "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "hr", "html", "li", "main", "ol", "p", "pre",
           "section", "summary", "table", "tbody", "td", "tfoot", "th", "thead", "tr", "ul"} | FRAME
@@ -37,25 +40,58 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 IMPLIED_END = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
 PART = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.DOTALL)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-
-
-def page_lines(page: str) -> list[tuple[str, int]]:
-    """The lines of a page outside its frame, each with the length of its text outside links.
-
+ARTICLE, HEADING = re.compile(r"<(?:article|main)\b", re.IGNORECASE), re.compile(r"<h1\b", re.IGNORECASE)
+MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
+
+
+def names_frame(marks: str) -> bool:
+    """Whether a whole class, id or role among an element's attributes names a part of the frame."""
+    for name in " ".join(a or b or c for a, b, c in MARKS.findall(marks)).split():
+        words = [w for w in re.split("[_-]+", name.lower()) if w]
+        frame = [w for w in words if FRAME_WORDS.fullmatch(w)]
+        if frame and all(w in frame or w in PLACES or w.isdigit() for w in words):
+            return True
+    return False
+
+
+def holds_article(page: str, tag: str, at: int, article: int) -> bool:
+    """Whether the element opened before ``at`` holds the position ``article`` and most of the page's text."""
+    if article < at:
+        return False
+    depth, end = 1, len(page)
+    for found in re.compile(rf"<(/?){re.escape(tag)}(?=[\s/>])", re.IGNORECASE).finditer(page, at):
+        depth += -1 if found[1] else 1
+        if not depth:
+            end = found.start()
+            break
+    length = lambda part: len("".join(MARKUP.sub("", part).split()))
+    return end > article and 2 * length(page[at:end]) > length(page)
+
+
+def page_lines(page: str) -> list[tuple[str, int, int]]:
+    """The lines of a page outside its frame, each with the length of its text outside links and its article.
+
+    Articles are numbered from 1, and 0 is outside of any.  They are the
+    outermost article elements, or main elements on a page without those.
     A frame element between two lines leaves an empty line there.  Character
     references are decoded, and white space becomes one space.  A tag that
     never ends is text.
     """
-    lines: list[tuple[str, int]] = []
+    lines: list[tuple[str, int, int]] = []
     parts: list[str] = []
     linked = links = at = depth = 0
     skipped = ""  # the element being skipped; depth counts those of its name that are open in it
 
+    first = ARTICLE.search(page) or HEADING.search(page)
+    start = first.start() if first else -1
+    body = "article" if re.search(r"<article\b", page, re.IGNORECASE) else "main"
+    articles = within = 0  # how many articles began, and how many of their elements are open
+
     def end_line() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            lines.append((text, max(0, len(text) - linked)))
+            lines.append((text, max(0, len(text) - linked), articles if within else 0))
         parts.clear()
         linked = 0
 
@@ -81,6 +117,9 @@ def page_lines(page: str) -> list[tuple[str, int]]:
                 continue
         if tag in BLOCKS:
             end_line()
+            if tag == body:
+                articles += not closing and not within
+                within = max(0, within - 1) if closing else within + 1
         elif tag == "br":
             parts.append(" ")
         elif tag == "a":
@@ -90,23 +129,25 @@ def page_lines(page: str) -> list[tuple[str, int]]:
         if tag in HIDDEN:
             stop = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
             at = stop.end() if stop else len(page)
-        elif tag in FRAME or tag not in ("html", "body", "article", "main") and any(
-                FRAME_WORDS.search(a or b or c) for a, b, c in MARKS.findall(marks)):
+        elif (tag in FRAME or tag not in ("html", "body", "article", "main") and names_frame(marks)
+              ) and not holds_article(page, tag, at, start):
             end_line()
-            lines.append(("", 0))
+            lines.append(("", 0, articles if within else 0))
             skipped, depth = tag, 1
     end_line()
     return lines
 
 
-def main_lines(lines: list[tuple[str, int]], window: int = 3, dense: int = 60) -> list[str]:
+def main_lines(lines: list[tuple[str, int, int]], window: int = 3, dense: int = 60) -> list[str]:
     """The lines between each surge and dive of the text length summed over ``window`` lines.
 
     The sum surges where it reaches ``dense`` characters and dives where no
     line of the window has any; a surge also takes the lines with text right
-    before it.  If no sum gets that far, all lines with text are the main text.
+    before it.  Within one article, everything from the first surge to the last
+    line with text is kept, also lists of links.  If no sum gets that far, all
+    lines with text are the main text.
     """
-    sizes = [size for _, size in lines]
+    sizes = [size for _, size, _ in lines]
     sums = [sum(sizes[i:i + window]) for i in range(len(sizes))]
     kept, at = [False] * len(lines), 0
     while at < len(lines):
@@ -119,9 +160,18 @@ def main_lines(lines: list[tuple[str, int]], window: int = 3, dense: int = 60) -
         while at < len(lines) and sums[at]:
             at += 1
         kept[start:at] = [True] * (at - start)
+    first, last = {}, {}
+    for i, (_, size, article) in enumerate(lines):
+        if article and kept[i]:
+            first.setdefault(article, i)
+        if article and size:
+            last[article] = i
+    for article, start in first.items():
+        for i in range(start, last[article] + 1):
+            kept[i] = True
     if not any(kept):
         kept = [size > 0 for size in sizes]
-    return [text for (text, _), keep in zip(lines, kept) if keep and text]
+    return [text for (text, _, _), keep in zip(lines, kept) if keep and text]
 
 
 def extract_text(page: str | None) -> str:

@@ -19,3 +19,12 @@ def test_odd_pages(spark):
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(pages)], "page_id int, html string")
     found = [r[0] for r in rows.orderBy("page_id").select(main_text(F.col("html"))).collect()]
     assert found == ["", "", "plain text", "open", "a < b", "<", "<div class='", "", ""]
+
+
+def test_keeps_articles_in_wrappers_and_lists_of_links_in_articles():
+    links = "".join(f'<li><a href="/{i}">Part {i}</a></li>' for i in range(5))
+    article = f"<article><p>{LONG}</p><ul>{links}</ul><p>The end.</p></article>"
+    text = "\n\n".join([LONG.strip(), *[f"Part {i}" for i in range(5)], "The end."])
+    for wrapper in ('div class="site no-sidebar"', 'div id="page-wrapper" class="sidebar"', 'form id="all"', "div"):
+        page = f'<body><{wrapper}><div class="site-header">Menu</div>{article}</{wrapper.split()[0]}></body>'
+        assert extract_text(page) == text, wrapper
