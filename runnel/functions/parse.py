@@ -6,6 +6,8 @@ rows to a quarantine instead of failing the job under ANSI mode.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -75,3 +77,8 @@ def epoch_millis(c: Column | str) -> Column:
 def token(tokens: Column, i: int) -> Column:
     """0-based token of a split array, null past the end."""
     return F.get(tokens, i)
+
+
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` computed once per row, however often ``use`` refers to it."""
+    return F.element_at(F.transform(F.array(value), use), 1)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from runnel.functions.parse import (
-    epoch_millis, iso_instant, month_day_year_date, strict_decimal, strict_int,
+    epoch_millis, iso_instant, month_day_year_date, once, strict_decimal, strict_int,
     strict_iso_date, strict_long, token,
 )
 
 OK = "_ok"
-CORRUPT = "_corrupt"
+RECORD = "_record"
 
 PERSON_SCHEMA = T.StructType([
     T.StructField("id", T.IntegerType()),
@@ -83,8 +83,11 @@ def quarantine(df: DataFrame, keys: list[str], text: str = "value") -> DataFrame
     return df.where(~F.col(OK)).select(*keys, text)
 
 
-def _with_corrupt(schema: T.StructType) -> T.StructType:
-    return T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
+def _sole_object(listed: Column) -> Column:
+    """The object in ``listed``, a variant array, if it holds nothing else; else null."""
+    only = F.try_variant_get(listed, "$[0]", "variant")
+    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+    return F.when(single & F.schema_of_variant(only).startswith("OBJECT"), only)
 
 
 def json_object(text: Column) -> Column:
@@ -93,26 +96,37 @@ def json_object(text: Column) -> Column:
     Text around the object, a second object, single quotes, ``NaN`` and a
     field name that occurs twice all make it null.
     """
-    listed = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    only = F.try_variant_get(listed, "$[0]", "variant")
-    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(single & F.schema_of_variant(only).startswith("OBJECT"), only)
+    return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), _sole_object)
+
+
+def _read_fields(whole: Column, schema: T.StructType) -> Column:
+    """The fields of a JSON object as a struct with ``OK``: whether each has a value of its kind or none."""
+    def read(field: T.StructField) -> Column:
+        kind = field.dataType.simpleString()
+        value = F.try_variant_get(whole, f"$.{field.name}", "variant")
+        typed = F.try_variant_get(whole, f"$.{field.name}", kind)
+        found = F.schema_of_variant(value)
+        fits = found.rlike(f"^({JSON_KINDS[kind]})$") & typed.isNotNull()
+        return F.struct(typed.alias("value"), (value.isNull() | (found == "VOID") | fits).alias("fits"))
+
+    def flat(fields: Column) -> Column:
+        names = [f.name for f in schema.fields]
+        fits = whole.isNotNull()
+        for name in names:
+            fits = fits & fields[name]["fits"]
+        return F.struct(*[F.when(fits, fields[name]["value"]).alias(name) for name in names],
+                        F.coalesce(fits, F.lit(False)).alias(OK))
+
+    return once(F.struct(*[read(f).alias(f.name) for f in schema.fields]), flat)
 
 
-def _parse_json_object(text: Column, schema: T.StructType) -> tuple[Column, Column]:
-    """Parse ``text`` as one JSON object; return (struct, parsed-cleanly flag).
+def parse_json_object(df: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
+    """``df`` with ``RECORD``: ``text`` read once as one JSON object, and its flag ``OK``.
 
-    A value of another kind than its field's, such as a number for a text,
-    makes the record bad.
+    A value of another kind than its field's, such as a number for a text, or
+    one out of its type's range makes the record bad; all its fields are null then.
     """
-    parsed = F.from_json(text, _with_corrupt(schema),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT})
-    whole = json_object(text)
-    clean = whole.isNotNull() & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
-    for field in schema.fields:
-        kind = F.schema_of_variant(F.try_variant_get(whole, f"$.{field.name}", "variant"))
-        clean = clean & F.coalesce(kind.rlike(f"^(VOID|{JSON_KINDS[field.dataType.simpleString()]})$"), F.lit(True))
-    return parsed, F.coalesce(clean, F.lit(False))
+    return df.withColumn(RECORD, once(json_object(text), lambda whole: _read_fields(whole, schema)))
 
 
 def decode_people(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
@@ -177,16 +191,15 @@ def decode_cars(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("r
     Field names match exactly; unknown fields are ignored; a value of the
     wrong kind (``"Horsepower":"n/a"``) or a cut-off object makes the record bad.
     """
-    parsed, ok = _parse_json_object(F.col(value), CAR_SCHEMA)
-    return df.select(*keep, value, *[parsed.getField(f).alias(f) for f in CAR_FIELDS], ok.alias(OK))
+    return parse_json_object(df, F.col(value), CAR_SCHEMA).select(*keep, value, f"{RECORD}.*")
 
 
 def decode_purchases(df: DataFrame, value: str = "value",
                      keep: tuple[str, ...] = ("file_name", "arrival")) -> DataFrame:
     """Purchase JSON objects; ``time`` must be an ISO-8601 instant with a zone."""
-    parsed, ok = _parse_json_object(F.col(value), PURCHASE_JSON_SCHEMA)
+    df, parsed = parse_json_object(df, F.col(value), PURCHASE_JSON_SCHEMA), F.col(RECORD)
     time = iso_instant(parsed.getField("time"))
-    ok = ok & time.isNotNull()
+    ok = parsed.getField(OK) & time.isNotNull()
     return df.select(*keep, value, parsed.getField("id").alias("id"), time.alias("time"),
                      parsed.getField("item").alias("item"), parsed.getField("quantity").alias("quantity"),
                      F.coalesce(ok, F.lit(False)).alias(OK))
@@ -206,8 +219,8 @@ def decode_reactions(df: DataFrame) -> DataFrame:
     ``subject``, ``seq``, ``deltaTime`` and ``sentAt`` and text ``session``.
     """
     text = F.col("value").cast("string")
-    parsed, ok = _parse_json_object(text, REACTION_JSON_SCHEMA)
-    ok = ok & F.is_valid_utf8(text)
+    df, parsed = parse_json_object(df, text, REACTION_JSON_SCHEMA), F.col(RECORD)
+    ok = parsed.getField(OK) & F.is_valid_utf8(text)
     fields = ["subject", "session", "seq", "deltaTime", "sentAt"]
     for f in fields:
         ok = ok & parsed.getField(f).isNotNull()
