@@ -212,7 +212,7 @@ def decode_envelopes(df: DataFrame) -> DataFrame:
                      F.col("value").cast("string").alias("value"))
 
 
-def decode_reactions(df: DataFrame) -> DataFrame:
+def decode_reactions(df: DataFrame, keep: tuple[str, ...] = ("partition", "offset")) -> DataFrame:
     """Reaction-time clicks from broker records of the reactions topic.
 
     Good when the value is valid UTF-8 and one JSON object with non-null integer
@@ -227,7 +227,7 @@ def decode_reactions(df: DataFrame) -> DataFrame:
     sent = parsed.getField("sentAt")
     ok = ok & (sent.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS))
     ok = F.coalesce(ok, F.lit(False))
-    return df.select("partition", "offset", text.alias("value"),
+    return df.select(*keep, text.alias("value"),
                      parsed.getField("subject").alias("subject"),
                      parsed.getField("session").alias("session"),
                      parsed.getField("seq").alias("seq"),

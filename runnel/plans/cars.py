@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from runnel.functions.text import upper_full
 from runnel.operators.decode import CAR_FIELDS, CAR_SCHEMA, conform, decode_cars, good, json_object
-from runnel.session import local_path, scratch_path, ship_package
+from runnel.session import local_path, path_exists, scratch_path, ship_package
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import await_done, ingest, stream_result
 from runnel.streaming.sinks import (
@@ -79,6 +79,29 @@ def car_names(spark: SparkSession, root: str) -> DataFrame:
 CAR_NAMES_SQL = f"SELECT record_id, Name FROM ({CARS_SQL})"
 
 
+def car_names_to_text(spark: SparkSession, root: str, folder: str | None = None,
+                      checkpoint: str | None = None) -> DataFrame:
+    """Append the name of every good car to text files in ``folder``, one line each (a null name: an empty line).
+
+    Spark's text sink lists the files of each finished micro-batch in a log in
+    the folder, and readers go by that log: files of a batch that was cut off
+    do not count.  With the ``folder`` and ``checkpoint`` of an earlier run, it
+    goes on from there.  Returns the lines that the folder holds.
+    """
+    folder = folder or scratch_path(spark, "car-names-text")
+    names = typed_cars(spark, root).select(F.coalesce("Name", F.lit("")).alias("value"))
+    await_done(names.writeStream.format("text").outputMode("append").option("path", folder)
+               .option("checkpointLocation", checkpoint or scratch_path(spark, "car-names-text-checkpoint"))
+               .trigger(availableNow=True).start())
+    return spark.read.text(folder) if path_exists(spark, folder) else spark.createDataFrame([], "value string")
+
+
+# A line break within a name ends the line.
+CAR_NAMES_TO_TEXT_SQL = rf"""
+SELECT unnest(regexp_split_to_array(coalesce(Name, ''), '\r\n|\r|\n')) AS value FROM ({CARS_SQL})
+"""
+
+
 def cars_powerful_count(spark: SparkSession, root: str, threshold: int = POWERFUL_HORSEPOWER) -> DataFrame:
     """Running count of cars with horsepower above the threshold."""
     agg = typed_cars(spark, root).agg(

@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from runnel.operators.decode import decode_purchases, good
 from runnel.operators.watermark import attach_watermark, batch_watermarks, final_watermark_us
 from runnel.operators.windows import direct_window_sum, duration_us, sliding_sum
+from runnel.session import checkpointed
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import ingest, stream_result
 
@@ -174,3 +176,36 @@ g AS (
 SELECT file_name, arrival, id, time, item, quantity FROM g WHERE id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY arrival, value, file_name) = 1
 """
+
+
+def demand_alerts(bought: DataFrame, days: int = 7, factor: int = 2) -> DataFrame:
+    """Items and days on which more than ``factor`` times the usual quantity was bought.
+
+    ``bought`` has ``item``, ``time`` and ``quantity``.  The usual quantity is
+    the mean over the ``days`` before, on which days without a purchase count
+    as 0.  The first ``days`` days of the input raise no alert, as what came
+    before them is unknown.  Each item is summed by day before its days are put
+    in order, so a popular item is no burden on one task.
+    """
+    daily = checkpointed(bought.where("item IS NOT NULL AND quantity IS NOT NULL")
+                         .groupBy("item", F.to_date("time").alias("day")).agg(F.sum("quantity").alias("quantity")))
+    first = daily.agg(F.min("day")).first()[0]
+    past = Window.partitionBy("item").orderBy(F.unix_date("day")).rangeBetween(-days, -1)
+    rows = daily.withColumn("past", F.coalesce(F.sum("quantity").over(past), F.lit(0)))
+    return rows.where((F.col("day") >= F.date_add(F.lit(first), days)) & (days * F.col("quantity") > factor * F.col("past"))) \
+               .select("day", "item", "quantity", (F.col("past") / days).alias("usual"))
+
+
+def item_demand_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Alerts over all purchases, each counted once and on the day it was made."""
+    return demand_alerts(purchase_dedupe(spark, root))
+
+
+ITEM_DEMAND_ALERTS_SQL = f"""
+WITH d AS (SELECT item, CAST(time AS DATE) AS day, CAST(sum(quantity) AS BIGINT) AS quantity FROM ({PURCHASE_DEDUPE_SQL})
+           WHERE item IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2),
+u AS (SELECT day, item, quantity, coalesce(sum(quantity) OVER (
+             PARTITION BY item ORDER BY day RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING), 0) / 7 AS usual
+      FROM d)
+SELECT * FROM u WHERE day >= (SELECT min(day) FROM d) + INTERVAL 7 DAY AND quantity > 2 * usual
+"""

@@ -9,10 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.window import Window
 
-from runnel.operators.decode import decode_stock_lines
+from runnel.operators.decode import decode_stock_lines, good, quarantine
+from runnel.session import scratch_path
 from runnel.sources.tables import stream_table
-from runnel.streaming.runner import ingest
+from runnel.streaming.runner import ingest, run_batches
+from runnel.streaming.upserts import UpsertTable
 
 TABLE = "stock_lines"
 NEW_FILES_SINCE = "2024-03-16 00:00:00"
@@ -60,3 +64,59 @@ STOCK_NEW_FILES_ONLY_SQL = f"""
 SELECT file_name, line_no, company, date, value FROM ({STOCKS_SQL})
 WHERE file_time >= TIMESTAMPTZ '{NEW_FILES_SINCE}+00'
 """
+
+DAILY_PRICES = T.StructType([
+    T.StructField("company", T.StringType()), T.StructField("date", T.DateType()), T.StructField("price", T.DoubleType()),
+    T.StructField("file_time", T.TimestampType()), T.StructField("file_name", T.StringType()),
+    T.StructField("line_no", T.IntegerType())])
+
+
+def merge_daily_prices(spark: SparkSession, root: str, table: str | None = None, rejects: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Stream stock files into a table with one price per company and date.
+
+    The line of the latest file counts (then the greatest file name and line),
+    so files may be read in any order.  Bad lines go to ``rejects``.  With the
+    same three folders, a later call reads only new files.
+    """
+    prices = UpsertTable(table or scratch_path(spark, "daily-prices"), DAILY_PRICES, ["company", "date"],
+                         ["file_time", "file_name", "line_no"])
+    rejects = rejects or scratch_path(spark, "daily-prices-rejects")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        prices.write(good(batch), batch_id)
+        quarantine(batch, KEYS).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
+        batch.unpersist()
+
+    lines = decode_stock_lines(stream_table(spark, root, TABLE), keep=(*KEYS, "file_time"))
+    run_batches(lines, write, checkpoint or scratch_path(spark, "daily-prices-checkpoint"))
+    return prices.read(spark).select("company", "date", "price")
+
+
+def monthly_prices(daily: DataFrame) -> DataFrame:
+    """Prices of each company and month with any, and growth since the close of its latest earlier month.
+
+    Growth looks back over months without prices; it is null for the first
+    month and after a close of 0.
+    """
+    month = F.trunc("date", "month").alias("month")
+    months = daily.groupBy("company", month).agg(
+        F.count("*").alias("days"), F.min_by("price", "date").alias("open"), F.max_by("price", "date").alias("close"),
+        F.max("price").alias("high"), F.min("price").alias("low"))
+    before = F.lag("close").over(Window.partitionBy("company").orderBy("month"))
+    return months.withColumn("growth", F.when(before != 0, F.col("close") / before))
+
+
+def stock_monthly_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly prices and growth of every company, from the merged daily prices."""
+    return monthly_prices(merge_daily_prices(spark, root))
+
+
+STOCK_MONTHLY_PRICES_SQL = f"""
+WITH d AS (SELECT company, date, value FROM ({STOCKS_SQL})
+           QUALIFY row_number() OVER (PARTITION BY company, date ORDER BY file_time DESC, file_name DESC, line_no DESC) = 1),
+m AS (SELECT company, date_trunc('month', date)::DATE AS month, count(*) AS days, arg_min(value, date) AS open,
+             arg_max(value, date) AS close, max(value) AS high, min(value) AS low FROM d GROUP BY 1, 2)
+SELECT *, close / nullif(lag(close) OVER (PARTITION BY company ORDER BY month), 0) AS growth FROM m
+"""

@@ -7,7 +7,10 @@ results are repeatable however the lines were cut into micro-batches.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -18,8 +21,6 @@ from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import stream_result
 
 TABLE = "text_lines"
-# The lexicon is a fixed word list; above this many rows the join
-# falls back to a shuffle instead of a broadcast.
 
 
 def chat_words(lines: DataFrame) -> DataFrame:
@@ -69,6 +70,38 @@ FROM text_lines WHERE channel = 'numbers'
 """
 
 
+#: Aggregates over number lines, by name.
+NUMBER_AGGREGATES: dict[str, Callable[[Column], Column]] = {
+    "count": F.count, "sum": F.sum, "min": F.min, "max": F.max, "stddev": F.stddev_samp,
+}
+
+
+def running_number_aggregate(spark: SparkSession, root: str, name: str, aggregate: Callable[[Column], Column]) -> DataFrame:
+    """Keep the caller's ``aggregate`` of the integers among the number lines, over the whole stream.
+
+    ``aggregate`` turns the column of integers (null for other lines) into one
+    aggregated value; ``name`` tells its row.
+    """
+    numbers = _channel(spark, root, "numbers", stream=True).select(truncated_int("value").alias("number"))
+    agg = numbers.agg(aggregate(F.col("number")).cast("double").alias("agg_so_far"))
+    return stream_result(spark, agg.select(F.lit(name).alias("aggregate"), "agg_so_far"), f"running-{name}", "complete")
+
+
+def running_number_aggregates(spark: SparkSession, root: str,
+                              aggregates: dict[str, Callable[[Column], Column]] = NUMBER_AGGREGATES) -> DataFrame:
+    """One row for each of ``aggregates`` with its value after the last batch."""
+    return reduce(DataFrame.unionByName, (running_number_aggregate(spark, root, *a) for a in aggregates.items()))
+
+
+RUNNING_NUMBER_AGGREGATES_SQL = r"""
+WITH n AS (SELECT TRY_CAST(regexp_extract(value, '^\s*(-?[0-9]+)(\.[0-9]+)?\s*$', 1) AS INTEGER) AS number
+           FROM text_lines WHERE channel = 'numbers')
+SELECT 'count' AS aggregate, CAST(count(number) AS DOUBLE) AS agg_so_far FROM n
+UNION ALL SELECT 'sum', CAST(sum(number) AS DOUBLE) FROM n UNION ALL SELECT 'min', CAST(min(number) AS DOUBLE) FROM n
+UNION ALL SELECT 'max', CAST(max(number) AS DOUBLE) FROM n UNION ALL SELECT 'stddev', stddev_samp(number) FROM n
+"""
+
+
 def short_lines_stream(spark: SparkSession, root: str) -> DataFrame:
     """Lines of at most five characters (code points), appended batch by batch."""
     kept = stream_table(spark, root, TABLE).where(char_length("value") <= 5).select("line_id", "value")

@@ -99,6 +99,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return files.exists(where) and files.getFileStatus(where).isDirectory()
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder, on any file system that Spark reads; none if it is missing."""
+    files, where = _file_system(spark, path)
+    return [f.getPath().getName() for f in files.listStatus(where)] if files.exists(where) else []
+
+
 def ensure_dir(path: str) -> str:
     os.makedirs(local_path(path), exist_ok=True)
     return path

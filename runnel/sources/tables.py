@@ -13,6 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from runnel.session import is_folder
 
 
+#: Most files in one micro-batch, so that a first run over a long history works in steps.
+FILES_PER_BATCH = 1000
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -25,7 +29,7 @@ def read_table(spark: SparkSession, root: str, name: str,
 
 
 def stream_table(spark: SparkSession, root: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
     """Streaming read of one table.
 
     A folder of part files is streamed as it is.  A single file cannot be
@@ -34,9 +38,7 @@ def stream_table(spark: SparkSession, root: str, name: str,
     size of each micro-batch.
     """
     path = table_path(root, name)
-    reader = spark.readStream.schema(spark.read.parquet(path).schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(spark.read.parquet(path).schema).option("maxFilesPerTrigger", max_files_per_trigger)
     if is_folder(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)

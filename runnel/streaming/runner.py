@@ -68,6 +68,12 @@ def await_done(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
+def run_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Hand everything available to ``write``, one micro-batch after the other, and stop."""
+    await_done(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+               .trigger(availableNow=True).start())
+
+
 def run_available(spark: SparkSession, df: DataFrame, name: str, output_mode: str = "append",
                   output: str | None = None, checkpoint: str | None = None) -> StreamRun:
     """Process everything available with ``availableNow`` and stop.
@@ -124,9 +130,7 @@ def ingest(spark: SparkSession, decoded: DataFrame, name: str, columns: list[str
         quarantine(batch, keys, text).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
         batch.unpersist()
 
-    await_done(decoded.writeStream.foreachBatch(write)
-               .option("checkpointLocation", checkpoint or scratch_path(spark, f"{name}-checkpoint"))
-               .trigger(availableNow=True).start())
+    run_batches(decoded, write, checkpoint or scratch_path(spark, f"{name}-checkpoint"))
     schema = decoded.select(*columns).schema
     if not path_exists(spark, output):  # there was no input yet
         return spark.createDataFrame([], schema)
