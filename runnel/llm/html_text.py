@@ -30,6 +30,11 @@ FRAME_WORDS = re.compile(
     r"overlay|newsletter|subscribe|signup|login|search|nav\w*|menu\w*|breadcrumbs?|header|masthead|footer|sidebar|"
     r"side|widget\w*|related|recommended|share|sharing|social|comments?|commentlist|disqus|replies|respond|"
     r"contentinfo|complementary|pagination|pager", re.IGNORECASE)
+#: Words that do so next to any other word, unless a word before them says that the part is missing.
+PLAIN_FRAME_WORDS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|gdpr|newsletter|sidebar|breadcrumbs?|related|recommended|"
+    r"comments?|commentlist|disqus|replies", re.IGNORECASE)
+MISSING = {"no", "not", "non", "without", "hide", "hidden", "free"}
 PLACES = {"site", "page", "main", "top", "bottom", "left", "right", "primary", "secondary", "global", "post", "entry", "box",
           "block", "bar", "list", "area", "section", "container", "wrapper", "inner", "links", "unit", "slot"}
 BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd", "details", "div", "dl", "dt",
@@ -38,7 +43,7 @@ BLOCKS = {"address", "article", "blockquote", "body", "caption", "center", "dd",
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that a new block closes if they were left open.
 IMPLIED_END = {"p", "li", "dt", "dd", "td", "th", "tr", "option"}
-PART = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|([^<]+|<)", re.DOTALL)
+PART = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|([^<]+|<)", re.DOTALL)
 MARKS = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
 ARTICLE, HEADING = re.compile(r"<(?:article|main)\b", re.IGNORECASE), re.compile(r"<h1\b", re.IGNORECASE)
 MARKUP = re.compile(r"<(script|style)\b.*?</\1\s*>|<[^>]*>", re.DOTALL | re.IGNORECASE)
@@ -51,6 +56,8 @@ def names_frame(marks: str) -> bool:
         frame = [w for w in words if FRAME_WORDS.fullmatch(w)]
         if frame and all(w in frame or w in PLACES or w.isdigit() for w in words):
             return True
+        if any(PLAIN_FRAME_WORDS.fullmatch(w) for w in words) and not MISSING.intersection(words):
+            return True
     return False
 
 
@@ -72,7 +79,8 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     """The lines of a page outside its frame, each with the length of its text outside links and its article.
 
     Articles are numbered from 1, and 0 is outside of any.  They are the
-    outermost article elements, or main elements on a page without those.
+    outermost article elements, or main elements on a page without those; a
+    page with neither is article -1 as a whole.
     A frame element between two lines leaves an empty line there.  Character
     references are decoded, and white space becomes one space.  A tag that
     never ends is text.
@@ -86,6 +94,9 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
     start = first.start() if first else -1
     body = "article" if re.search(r"<article\b", page, re.IGNORECASE) else "main"
     articles = within = 0  # how many articles began, and how many of their elements are open
+    if not ARTICLE.search(page):
+        articles, within = -1, 1
+    last = page.rfind(">")  # after it, nothing can be a tag
 
     def end_line() -> None:
         nonlocal linked
@@ -96,6 +107,11 @@ def page_lines(page: str) -> list[tuple[str, int, int]]:
         linked = 0
 
     while at < len(page):
+        if at > last:
+            if not skipped:
+                parts.append(page[at:])
+                linked += len(page[at:].strip()) if links else 0
+            break
         found = PART.match(page, at)
         at = found.end()
         closing, tag, marks, text = found.groups()
@@ -143,9 +159,10 @@ def main_lines(lines: list[tuple[str, int, int]], window: int = 3, dense: int =
 
     The sum surges where it reaches ``dense`` characters and dives where no
     line of the window has any; a surge also takes the lines with text right
-    before it.  Within one article, everything from the first surge to the last
-    line with text is kept, also lists of links.  If no sum gets that far, all
-    lines with text are the main text.
+    before it.  An article with a surge is kept whole, with its heading and
+    lists of links; a page without articles from the first surge to the last
+    line with text.  If no sum gets that far, all lines with text are the main
+    text.
     """
     sizes = [size for _, size, _ in lines]
     sums = [sum(sizes[i:i + window]) for i in range(len(sizes))]
@@ -160,15 +177,11 @@ def main_lines(lines: list[tuple[str, int, int]], window: int = 3, dense: int =
         while at < len(lines) and sums[at]:
             at += 1
         kept[start:at] = [True] * (at - start)
-    first, last = {}, {}
-    for i, (_, size, article) in enumerate(lines):
-        if article and kept[i]:
-            first.setdefault(article, i)
-        if article and size:
-            last[article] = i
-    for article, start in first.items():
-        for i in range(start, last[article] + 1):
-            kept[i] = True
+    dense_ones = {article for (_, _, article), keep in zip(lines, kept) if keep}
+    if -1 in dense_ones:
+        first, final = kept.index(True), max(i for i, size in enumerate(sizes) if size)
+        kept = [first <= i <= final for i in range(len(lines))]
+    kept = [keep or article > 0 and article in dense_ones for (_, _, article), keep in zip(lines, kept)]
     if not any(kept):
         kept = [size > 0 for size in sizes]
     return [text for (text, _, _), keep in zip(lines, kept) if keep and text]

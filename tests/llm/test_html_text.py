@@ -1,3 +1,5 @@
+import time
+
 from pyspark.sql import functions as F
 
 from runnel.llm.html_text import extract_text, main_text
@@ -28,3 +30,26 @@ def test_keeps_articles_in_wrappers_and_lists_of_links_in_articles():
     for wrapper in ('div class="site no-sidebar"', 'div id="page-wrapper" class="sidebar"', 'form id="all"', "div"):
         page = f'<body><{wrapper}><div class="site-header">Menu</div>{article}</{wrapper.split()[0]}></body>'
         assert extract_text(page) == text, wrapper
+
+
+def test_frames_named_with_other_words_are_dropped():
+    for name in ("reader-comments", "comment-body", "user-comments", "related-articles", "google-ad", "left_sidebar_2"):
+        assert extract_text(f'<article><p>{LONG}</p></article><div class="{name}"><p>{LONG}</p></div>') == LONG.strip(), name
+    for name in ("no-comments", "ad-free", "shared-header-image", "adaptive", "relatedness"):
+        assert extract_text(f'<article><div class="{name}"><p>{LONG}</p></div></article>') == LONG.strip(), name
+
+
+def test_headings_bylines_and_lists_stay():
+    links = [f'<li><a href="/{i}">Part {i}</a></li>' for i in range(5)]
+    listed = "\n\n".join(f"Part {i}" for i in range(5))
+    assert extract_text(f"<body><h1>Title</h1><p>{LONG}</p><ul>{''.join(links)}</ul><p>The end.</p></body>") \
+        == f"Title\n\n{LONG.strip()}\n\n{listed}\n\nThe end."
+    for opening, text in (("<p><a>By me</a></p><p>May 1</p><p>News</p>", "By me\n\nMay 1\n\nNews"), ("".join(links), listed)):
+        assert extract_text(f"<article><h1>Title</h1>{opening}<p>{LONG}</p></article>") == f"Title\n\n{text}\n\n{LONG.strip()}"
+
+
+def test_unclosed_tags_take_linear_time():
+    started = time.perf_counter()
+    for page in ('<a "x ' * 40_000, "<a 'x " * 40_000 + ">", "<p " * 40_000, "<!-- " * 40_000):
+        extract_text(page)
+    assert time.perf_counter() - started < 5
