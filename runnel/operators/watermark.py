@@ -66,13 +66,3 @@ def attach_watermark(events: DataFrame, marks: DataFrame, batch_col: str) -> Dat
     its measured size is small, else the join shuffles on the batch.
     """
     return events.join(marks.select(batch_col, "watermark_us"), batch_col, "left")
-
-
-def with_batch_watermark(events: DataFrame, batch_col: str, event_us: str, delay_us: int) -> DataFrame:
-    """Attach ``watermark_us`` to every row (computes the batch watermarks first)."""
-    return attach_watermark(events, batch_watermarks(events, batch_col, event_us, delay_us), batch_col)
-
-
-def final_watermark_us(marks: DataFrame, delay_us: int):
-    """The watermark after the last batch, as a scalar subquery over the per-batch table."""
-    return marks.select((F.max("batch_max_us") - F.lit(delay_us)).alias("wm")).scalar()

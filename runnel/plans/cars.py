@@ -14,7 +14,7 @@ from runnel.functions.text import upper_full
 from runnel.operators.decode import CAR_FIELDS, CAR_SCHEMA, conform, decode_cars, good, json_object
 from runnel.session import local_path, path_exists, scratch_path, ship_package
 from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.runner import await_done, ingest, stream_result
+from runnel.streaming.runner import await_done, ingest, run_batches, stream_result
 from runnel.streaming.sinks import (
     FolderReceiver, FolderRowStore, RowWriter, batch_folder_writer, partition_push_writer,
 )
@@ -163,39 +163,41 @@ def car_json_messages(cars: DataFrame) -> DataFrame:
                        F.to_json(F.struct(*CAR_FIELDS)).alias("value"))
 
 
-def cars_to_kafka(spark: SparkSession, root: str, topic_log: str | None = None) -> DataFrame:
+def cars_to_kafka(spark: SparkSession, root: str, topic_log: str | None = None,
+                  checkpoint: str | None = None) -> DataFrame:
     """Publish car messages; here the topic is a checkpointed folder log of the messages.
 
+    With the ``topic_log`` and ``checkpoint`` of an earlier run, it goes on from there.
     ``runnel.streaming.sinks.kafka_writer`` publishes the same frame to a broker.
     """
-    return stream_result(spark, car_messages(typed_cars(spark, root)), "cars-to-kafka", "append")
+    return stream_result(spark, car_messages(typed_cars(spark, root)), "cars-to-kafka", "append", topic_log, checkpoint)
 
 
 CARS_TO_KAFKA_SQL = f"SELECT upper(Name) AS key, Name AS value FROM ({CARS_SQL})"
 
 
-def cars_to_kafka_json(spark: SparkSession, root: str) -> DataFrame:
-    """Publish whole car records as JSON values keyed by upper-cased name."""
-    return stream_result(spark, car_json_messages(typed_cars(spark, root)), "cars-to-kafka-json", "append")
+def cars_to_kafka_json(spark: SparkSession, root: str, topic_log: str | None = None,
+                       checkpoint: str | None = None) -> DataFrame:
+    """Publish whole car records as JSON values keyed by upper-cased name; resumes like ``cars_to_kafka``."""
+    return stream_result(spark, car_json_messages(typed_cars(spark, root)), "cars-to-kafka-json", "append", topic_log, checkpoint)
 
 
-def _run_foreach_batch(spark: SparkSession, df: DataFrame, callback, name: str) -> None:
+def _run_foreach_batch(spark: SparkSession, df: DataFrame, callback, name: str, checkpoint: str | None = None) -> None:
     ship_package(spark)
-    query = (df.writeStream.foreachBatch(callback)
-             .option("checkpointLocation", scratch_path(spark, f"{name}-checkpoint"))
-             .trigger(availableNow=True).start())
-    await_done(query)
+    run_batches(df, callback, checkpoint or scratch_path(spark, f"{name}-checkpoint"))
 
 
-def cars_to_relational_table(spark: SparkSession, root: str, table: str | None = None) -> DataFrame:
+def cars_to_relational_table(spark: SparkSession, root: str, table: str | None = None,
+                             checkpoint: str | None = None) -> DataFrame:
     """Append each micro-batch of typed cars to a table so a replayed batch is stored once.
 
     The table here is a folder table keyed by batch id (a replay overwrites
     its batch); ``runnel.streaming.sinks.jdbc_batch_writer`` does the same
     against a relational database by deleting the batch's rows before appending.
+    With the ``table`` and ``checkpoint`` of an earlier run, it goes on from there.
     """
     table = table or scratch_path(spark, "cars-table")
-    _run_foreach_batch(spark, typed_cars(spark, root), batch_folder_writer(table), "cars-table")
+    _run_foreach_batch(spark, typed_cars(spark, root), batch_folder_writer(table), "cars-table", checkpoint)
     return spark.read.schema(RECORD_SCHEMA).parquet(table).select(*RECORD_SCHEMA.fieldNames())
 
 

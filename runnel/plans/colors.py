@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from runnel.operators.decode import decode_timed_colors, good
-from runnel.operators.watermark import attach_watermark, batch_watermarks, final_watermark_us, running_max
-from runnel.operators.windows import direct_window_sum, duration_us, sliding_sum
+from runnel.operators.watermark import attach_watermark, batch_watermarks, running_max
+from runnel.operators.windows import direct_window_sum, duration_us
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import stream_result
 
@@ -49,16 +49,28 @@ def _kept_and_dropped(spark: SparkSession, root: str, window: str, delay: str) -
     return rows, marks
 
 
+def open_window_counts(spark: SparkSession, root: str, size: str, slide: str, delay: str, keys: list[str],
+                       name: str) -> DataFrame:
+    """Counts per window and ``keys`` of an append-mode stream under a watermark: each window comes out once, closed.
+
+    The arrival batches decide which events are late, so an event is left out
+    of windows that had ended by the watermark of its batch.  The stream may
+    read many batches at once; its own watermark is then never ahead of theirs,
+    closes windows and releases their state.
+    """
+    ev = colors(spark, root).select("batch_id", (F.col("event_ms") * MS).alias("event_us"))
+    marks = batch_watermarks(ev, "batch_id", "event_us", duration_us(delay))
+    live = attach_watermark(colors(spark, root, stream=True).withWatermark("event_time", delay), marks, "batch_id")
+    windows = live.select(F.window("event_time", size, slide).alias("w"), "watermark_us", *keys)
+    kept = windows.where(F.col("watermark_us").isNull() | (F.unix_micros("w.end") > F.col("watermark_us")))
+    counts = kept.groupBy("w", *keys).count()
+    return stream_result(spark, counts.select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), *keys, "count"), name)
+
+
 def color_window_counts_watermark(spark: SparkSession, root: str, window: str = "2 seconds",
                                   delay: str = "2 seconds") -> DataFrame:
-    """Counts per color and window, as an append-mode stream under a watermark emits them."""
-    size_us, delay_us = duration_us(window), duration_us(delay)
-    rows, marks = _kept_and_dropped(spark, root, window, delay)
-    final_wm = final_watermark_us(marks, delay_us)
-    counts = rows.where("kept").groupBy("win_us", "color").count()
-    return counts.where(F.col("win_us") + size_us <= final_wm).select(
-        F.timestamp_micros("win_us").alias("start"),
-        F.timestamp_micros(F.col("win_us") + size_us).alias("end"), "color", "count")
+    """Counts per color and window, each emitted once when the watermark closes the window."""
+    return open_window_counts(spark, root, window, window, delay, ["color"], "color-counts")
 
 
 def color_late_rows(spark: SparkSession, root: str, window: str = "2 seconds",
@@ -99,10 +111,9 @@ def win_output_modes(spark: SparkSession, root: str, size: str = "20 minutes", s
                      delay: str = "10 minutes") -> DataFrame:
     """Sliding-window counts as complete, update and append output modes finally hold them.
 
-    Complete and update run real streaming queries without a watermark.
-    Append is derived from the arrival batches under the watermark: a row is
-    left out of any window that had closed before its batch, and only windows
-    closed by the final watermark appear.
+    Complete and update run without a watermark.  Append leaves a row out of
+    any window that had closed before its batch, and emits only windows that
+    the final watermark closes.
     """
     ones = {"count": F.lit(1).cast("bigint")}
     stream_counts = direct_window_sum(colors(spark, root, stream=True), "event_time", size, slide, [], ones)
@@ -110,26 +121,26 @@ def win_output_modes(spark: SparkSession, root: str, size: str = "20 minutes", s
     update_rows = stream_result(spark, stream_counts, "color-modes-update", "update")
     update = _last_per_key(update_rows, ["window_start"], "batch").drop("batch")
 
-    size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
-    ev = colors(spark, root).select("batch_id", (F.col("event_ms") * MS).alias("event_us"))
-    marks = batch_watermarks(ev, "batch_id", "event_us", delay_us)
-    marked = attach_watermark(ev, marks, "batch_id")
-    fan = -(-size_us // slide_us)
-    last_start = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(slide_us))
-    starts = F.sequence(last_start - F.lit((fan - 1) * slide_us), last_start, F.lit(slide_us))
-    pairs = marked.select("watermark_us", "event_us", F.explode(starts).alias("ws")) \
-                  .where(F.col("ws") + size_us > F.col("event_us"))
-    kept = pairs.where(F.col("watermark_us").isNull() | (F.col("ws") + size_us > F.col("watermark_us")))
-    final_wm = final_watermark_us(marks, delay_us)
-    append = (kept.groupBy("ws").count().where(F.col("ws") + size_us <= final_wm)
-                  .select(F.timestamp_micros("ws").alias("window_start"),
-                          F.timestamp_micros(F.col("ws") + size_us).alias("window_end"), "count"))
+    append = open_window_counts(spark, root, size, slide, delay, [], "color-modes-append").withColumnsRenamed(
+        {"start": "window_start", "end": "window_end"})
     cols = ["window_start", "window_end", "count"]
     return (complete.select(F.lit("complete").alias("mode"), *cols)
             .unionByName(update.select(F.lit("update").alias("mode"), *cols))
             .unionByName(append.select(F.lit("append").alias("mode"), *cols)))
 
 
+WIN_OUTPUT_MODES_SQL = f"""
+WITH c AS ({COLORS_SQL}),
+b AS (SELECT batch_id, max(event_ms) AS mx FROM c GROUP BY batch_id),
+w AS (SELECT batch_id, max(mx) OVER (ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 600000 AS wm FROM b),
+x AS (SELECT event_ms - event_ms % 600000 - k * 600000 AS ws, wm FROM c JOIN w USING (batch_id), range(0, 2) t(k)),
+m AS (SELECT unnest(['complete', 'update']) AS mode, ws, count(*) AS count FROM x GROUP BY ws
+      UNION ALL SELECT 'append', ws, count(*) FROM x WHERE (wm IS NULL OR ws + 1200000 > wm)
+                AND ws + 1200000 <= (SELECT max(event_ms) - 600000 FROM c) GROUP BY ws)
+SELECT mode, make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 1200000) * 1000) AS window_end, count FROM m
+"""
+
+
 def _last_per_key(df: DataFrame, keys: list[str], order: str) -> DataFrame:
     """The row with the greatest ``order`` per key (the final state of an update-mode sink)."""
     others = [c for c in df.columns if c not in keys]

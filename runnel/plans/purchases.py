@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from runnel.operators.decode import decode_purchases, good
-from runnel.operators.watermark import attach_watermark, batch_watermarks, final_watermark_us
+from runnel.operators.watermark import attach_watermark, batch_watermarks
 from runnel.operators.windows import direct_window_sum, duration_us, sliding_sum
 from runnel.session import checkpointed
 from runnel.sources.tables import read_table, stream_table
@@ -114,28 +114,22 @@ SELECT start, start + INTERVAL 1 DAY AS "end", CAST(sum(quantity) AS BIGINT) AS
 
 def purchases_daily_watermarked(spark: SparkSession, root: str, delay: str = "1 hour",
                                 slot: str = "10 minutes") -> DataFrame:
-    """Daily totals as an append-mode stream with a watermark emits them.
+    """Daily totals of an append-mode stream with a watermark: each day comes out once, closed.
 
     Batches are the ``slot`` periods of arrival, each finished before the
     next.  A row is dropped when its day ended at or before the watermark of
     its batch (greatest purchase time in earlier batches minus ``delay``);
     a day is emitted once it ends at or before the final watermark.
     """
-    delay_us, slot_us = duration_us(delay), duration_us(slot)
-    rows = purchases(spark, root).select(
-        F.floor(F.unix_micros("arrival") / slot_us).cast("bigint").alias("batch"),
-        F.unix_micros("time").alias("event_us"), "quantity")
-    day_us = duration_us("1 day")
-    marks = batch_watermarks(rows, "batch", "event_us", delay_us)
-    marked = attach_watermark(rows, marks, "batch")
-    day_start = F.col("event_us") - F.pmod(F.col("event_us"), F.lit(day_us))
-    kept = marked.select(day_start.alias("day_us"), "quantity", "watermark_us").where(
-        F.col("watermark_us").isNull() | (F.col("day_us") + day_us > F.col("watermark_us")))
-    final_wm = final_watermark_us(marks, delay_us)
-    totals = kept.groupBy("day_us").agg(F.sum("quantity").alias("totalQuantity"))
-    return totals.where(F.col("day_us") + day_us <= final_wm).select(
-        F.timestamp_micros("day_us").alias("start"),
-        F.timestamp_micros(F.col("day_us") + day_us).alias("end"), "totalQuantity")
+    batch = F.floor(F.unix_micros("arrival") / duration_us(slot)).cast("bigint").alias("batch")
+    marks = batch_watermarks(purchases(spark, root).select(batch, F.unix_micros("time").alias("event_us")),
+                             "batch", "event_us", duration_us(delay))
+    live = purchases(spark, root, stream=True).withWatermark("time", delay).select(batch, "time", "quantity")
+    days = attach_watermark(live, marks, "batch").select(F.window("time", "1 day").alias("w"), "quantity", "watermark_us")
+    kept = days.where(F.col("watermark_us").isNull() | (F.unix_micros("w.end") > F.col("watermark_us")))
+    totals = kept.groupBy("w").agg(F.sum("quantity").alias("totalQuantity"))
+    return stream_result(spark, totals.select(F.col("w.start").alias("start"), F.col("w.end").alias("end"), "totalQuantity"),
+                         "purchases-watermarked")
 
 
 def watermarked_daily_totals_stream(purchase_stream: DataFrame, delay: str = "1 hour") -> DataFrame:

@@ -10,14 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from runnel.functions.text import upper_full
-from runnel.operators.decode import decode_envelopes, decode_reactions, good
+from runnel.operators.decode import decode_envelopes, decode_reactions, good, quarantine
+from runnel.operators.live_average import AVERAGES, live_averages
 from runnel.operators.sessions import gap_sessions
 from runnel.session import scratch_path
 from runnel.sources.tables import read_table, stream_table
-from runnel.streaming.runner import ingest, stream_result
+from runnel.streaming.runner import ingest, run_batches, stream_result
+from runnel.streaming.upserts import UpsertTable
 
 TABLE = "kafka_messages"
 CLICK_COLUMNS = ["partition", "offset", "subject", "session", "seq", "deltaTime", "sentAt"]
@@ -229,3 +232,24 @@ SELECT subject, session, seq, deltaTime,
 FROM ({CLICKS_SQL})
 WINDOW w AS (PARTITION BY subject, session ORDER BY seq ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
 """
+
+
+def reaction_live_corrections(spark: SparkSession, root: str, table: str | None = None, rejects: str | None = None,
+                              checkpoint: str | None = None) -> DataFrame:
+    """Rolling averages as they were first shown, as they are now, and how often late clicks changed them.
+
+    Records take effect in batches of one minute of broker time, in time order.
+    After each micro-batch, new and corrected averages go to ``table``, and
+    unreadable records to ``rejects``.  With the ``table``, ``rejects`` and
+    ``checkpoint`` folders of an earlier run, it goes on from there.
+    """
+    averages = UpsertTable(table or scratch_path(spark, "live-averages"), T.StructType.fromDDL(AVERAGES),
+                           ["subject", "session", "seq"], ["corrections"])
+    checkpoint = checkpoint or scratch_path(spark, "live-averages-checkpoint")
+    messages = _messages(spark, root, stream=True).where(F.col("topic") == "reactions")
+    records = decode_reactions(messages, keep=("partition", "offset", "timestamp"))
+    stream_result(spark, quarantine(records, ["partition", "offset"]), "live-averages-rejects", "append", rejects,
+                  f"{checkpoint}/rejects")
+    live = live_averages(good(records).withColumn("batch", F.date_trunc("minute", "timestamp")), ROLLING_ROWS)
+    run_batches(live, averages.write, f"{checkpoint}/averages", "update")
+    return averages.read(spark)

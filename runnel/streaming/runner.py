@@ -68,9 +68,10 @@ def await_done(query: StreamingQuery) -> None:
     query.awaitTermination()
 
 
-def run_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+def run_batches(df: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str,
+                output_mode: str = "append") -> None:
     """Hand everything available to ``write``, one micro-batch after the other, and stop."""
-    await_done(df.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
+    await_done(df.writeStream.outputMode(output_mode).foreachBatch(write).option("checkpointLocation", checkpoint)
                .trigger(availableNow=True).start())
 
 
