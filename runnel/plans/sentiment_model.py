@@ -1,10 +1,8 @@
-"""Sentiment labels for streamed chat text from a model trained on the chat itself.
+"""Sentiment labels for streamed chat text, learned from lines that people have rated.
 
-Lines whose lexicon score is non-zero are weakly labelled positive or
-negative; a bag-of-words logistic regression (Spark ML: tokenizer, hashed
-term frequencies, L-BFGS) is fitted on a hash-chosen 80% of them and its
-accuracy measured on the held-out 20%.  The fitted pipeline is a plain
-transformer, so it labels the chat stream micro-batch by micro-batch.
+A Spark ML pipeline (hashed word counts, multinomial logistic regression) is
+fitted on the ratings.  It is a plain transformer, so
+it labels the chat stream micro-batch by micro-batch.
 """
 
 from __future__ import annotations
@@ -12,51 +10,47 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, RegexTokenizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from runnel.plans.text import score_lines
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import stream_result
 
-HOLD_OUT_BUCKETS = 5  # one bucket in five (by line_id hash) is held out
+LABELS = ["negative", "neutral", "positive"]
 
 
-def weak_labels(chat: DataFrame, terms: DataFrame) -> DataFrame:
-    """Chat lines with a non-zero lexicon score, labelled 1.0 (positive) or 0.0."""
-    scored = score_lines(chat, terms).where(F.col("score") != 0)
-    return chat.join(scored, "line_id").select(
-        "line_id", "value", (F.col("score") > 0).cast("double").alias("label"),
-        (F.pmod(F.xxhash64("line_id"), F.lit(HOLD_OUT_BUCKETS)) == 0).alias("held_out"))
+def usable_ratings(rated: DataFrame) -> DataFrame:
+    """The ratings whose label, without outer white space and case, is one of ``LABELS``: ``value`` and ``label``'s number."""
+    name = F.lower(F.regexp_replace("label", r"^\s+|\s+$", ""))
+    number = F.array_position(F.array(*map(F.lit, LABELS)), name) - 1
+    return rated.select("value", number.cast("double").alias("label")).where("label >= 0 AND value IS NOT NULL")
 
 
 def sentiment_pipeline(num_features: int = 1 << 18) -> Pipeline:
+    """Rare words tell as much as common ones, so features are not scaled by how often they occur."""
     return Pipeline(stages=[
-        RegexTokenizer(inputCol="value", outputCol="tokens", pattern=" ", gaps=True, toLowercase=True),
+        RegexTokenizer(inputCol="value", outputCol="tokens", pattern=r"\s+", gaps=True, toLowercase=True),
         HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-        LogisticRegression(maxIter=50, regParam=0.001),
+        LogisticRegression(family="multinomial", maxIter=100, regParam=0.0001, standardization=False),
     ])
 
 
-def train(spark: SparkSession, root: str) -> tuple[PipelineModel, float]:
-    """Fit on the training split; return the model and its held-out accuracy."""
-    chat = read_table(spark, root, "text_lines").where(F.col("channel") == "chat").select("line_id", "value")
-    labelled = weak_labels(chat, read_table(spark, root, "sentiment_terms", ["term", "score"]))
-    model = sentiment_pipeline().fit(labelled.where(~F.col("held_out")))
-    scored = model.transform(labelled.where("held_out"))
-    acc = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
-    return model, float(acc) if acc is not None else float("nan")
+def train(ratings: DataFrame) -> PipelineModel | None:
+    """Fit on usable ratings; None if there are none.  Repeated ratings of a line all count."""
+    return None if ratings.isEmpty() else sentiment_pipeline().fit(ratings)
 
 
-def label_stream(model: PipelineModel, chat_stream: DataFrame) -> DataFrame:
-    out = model.transform(chat_stream.select("line_id", "value"))
-    return out.select("line_id", F.when(F.col("prediction") == 1.0, "positive").otherwise("negative").alias("label"),
-                      vector_to_array("probability")[1].alias("p_positive"))
+def label_lines(model: PipelineModel | None, lines: DataFrame) -> DataFrame:
+    """The ``line_id`` of each line and the label that a rater would most likely give; null without a model."""
+    name: Column = F.lit(None).cast("string")
+    if model:
+        lines = model.transform(lines.select("line_id", "value"))
+        name = F.get(F.array(*map(F.lit, LABELS)), F.col("prediction").cast("int"))
+    return lines.select("line_id", name.alias("label"))
 
 
 def text_sentiment_model(spark: SparkSession, root: str) -> DataFrame:
-    """Label every streamed chat line positive or negative with the trained model."""
-    model, _ = train(spark, root)
+    """Label every streamed chat line as the raters of similar lines would."""
+    model = train(usable_ratings(read_table(spark, root, "rated_lines", ["value", "label"])))
     chat = stream_table(spark, root, "text_lines").where(F.col("channel") == "chat")
-    return stream_result(spark, label_stream(model, chat), "sentiment-model", "append")
+    return stream_result(spark, label_lines(model, chat), "sentiment-model", "append")
