@@ -203,3 +203,40 @@ u AS (SELECT day, item, quantity, coalesce(sum(quantity) OVER (
       FROM d)
 SELECT * FROM u WHERE day >= (SELECT min(day) FROM d) + INTERVAL 7 DAY AND quantity > 2 * usual
 """
+
+
+WATERMARK_DELAYS = [0, 10, 60, 360, 1440, 4320]  # minutes
+
+
+def purchase_watermark_choice(spark: SparkSession, root: str, delays: list[int] = WATERMARK_DELAYS,
+                              slot: str = "10 minutes") -> DataFrame:
+    """What the daily totals would lose under each of ``delays`` (in minutes) of the watermark.
+
+    The greatest purchase time before each batch is found once.  Only purchases
+    that would be lost without any delay are compared with the delays at all.
+    """
+    batch = F.floor(F.unix_micros("arrival") / duration_us(slot)).cast("bigint").alias("batch")
+    rows = purchases(spark, root).select(batch, F.unix_micros("time").alias("event_us"), "quantity")
+    marked = attach_watermark(rows, batch_watermarks(rows, "batch", "event_us", 0), "batch")
+    day = F.floor(F.col("event_us") / duration_us("1 day")).alias("day")
+    behind = marked.select(day, "quantity", "watermark_us").withColumn(
+        "behind_us", F.col("watermark_us") - (F.col("day") + 1) * duration_us("1 day")).where("behind_us >= 0")
+    lost = behind.withColumn("delay_minutes", F.explode(F.array(*map(F.lit, delays)))).where(
+        F.col("behind_us") >= F.col("delay_minutes").cast("long") * duration_us("1 minute"))
+    per_day = lost.groupBy("delay_minutes", "day").agg(F.count("*").alias("rows"), F.sum("quantity").alias("quantity"))
+    per_delay = per_day.groupBy("delay_minutes").agg(
+        F.sum("rows").alias("dropped_rows"), F.sum("quantity").alias("dropped_quantity"), F.count("*").alias("days_short"))
+    every = spark.createDataFrame([(d,) for d in delays], "delay_minutes int")
+    return every.join(per_delay, "delay_minutes", "left").na.fill(0)
+
+
+PURCHASE_WATERMARK_CHOICE_SQL = f"""
+WITH p AS (SELECT epoch_us(time) AS ev, quantity, epoch_us(arrival) // 600000000 AS batch FROM ({PURCHASES_SQL})),
+b AS (SELECT batch, max(ev) AS mx FROM p GROUP BY batch),
+w AS (SELECT batch, max(mx) OVER (ORDER BY batch ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm FROM b),
+m AS (SELECT quantity, wm, ev - ev % 86400000000 AS d FROM p JOIN w USING (batch)),
+t AS (SELECT unnest([0, 10, 60, 360, 1440, 4320]) AS delay_minutes)
+SELECT delay_minutes, count(d) AS dropped_rows, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS dropped_quantity,
+       count(DISTINCT d) AS days_short
+FROM t LEFT JOIN m ON d + 86400000000 <= wm - delay_minutes * 60000000::BIGINT GROUP BY 1
+"""

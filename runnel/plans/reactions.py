@@ -253,3 +253,36 @@ def reaction_live_corrections(spark: SparkSession, root: str, table: str | None
     live = live_averages(good(records).withColumn("batch", F.date_trunc("minute", "timestamp")), ROLLING_ROWS)
     run_batches(live, averages.write, f"{checkpoint}/averages", "update")
     return averages.read(spark)
+
+
+def session_report(clicks_df: DataFrame, full: int = 100, ends: int = 10) -> DataFrame:
+    """Per session: start, clicks, how many of the numbers 1 to ``full`` are missing, and reaction times at both ends.
+
+    ``first_ms`` and ``last_ms`` are means over the ``ends`` clicks with the
+    smallest and the greatest ``seq``, or over all if there are fewer.
+    """
+    by_seq = Window.partitionBy("subject", "session").orderBy("seq")
+    whole = by_seq.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = clicks_df.withColumns({"rank": F.row_number().over(by_seq), "clicks": F.count("*").over(whole)})
+    delta = F.col("deltaTime").cast("bigint")
+    return ranked.groupBy("subject", "session").agg(
+        F.min("sentAt").alias("started"), F.count("*").alias("clicks"),
+        (full - F.count_if(F.col("seq").between(1, full))).cast("int").alias("missing"),
+        F.avg(F.when(F.col("rank") <= ends, delta)).alias("first_ms"),
+        F.avg(F.when(F.col("rank") > F.col("clicks") - ends, delta)).alias("last_ms"))
+
+
+def reaction_session_report(spark: SparkSession, root: str, landing: str | None = None, rejects: str | None = None,
+                            checkpoint: str | None = None) -> DataFrame:
+    """Stream clicks in, with unreadable records in quarantine, and report on every session; resumes like the decoding job."""
+    return session_report(dedupe_clicks(kafka_reactions_decode(spark, root, landing, rejects, checkpoint)))
+
+
+REACTION_SESSION_REPORT_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY subject, session ORDER BY seq) AS up,
+                  row_number() OVER (PARTITION BY subject, session ORDER BY seq DESC) AS down FROM ({CLICKS_SQL}))
+SELECT subject, session, min(sentAt) AS started, count(*) AS clicks,
+       CAST(100 - count(*) FILTER (WHERE seq BETWEEN 1 AND 100) AS INTEGER) AS missing,
+       avg(deltaTime) FILTER (WHERE up <= 10) AS first_ms, avg(deltaTime) FILTER (WHERE down <= 10) AS last_ms
+FROM r GROUP BY subject, session
+"""

@@ -17,6 +17,7 @@ from pyspark.sql.window import Window
 from runnel.functions.parse import truncated_int
 from runnel.functions.text import char_length, lower_full, split_words
 from runnel.operators.windows import assign_windows, sliding_sum, window_start_col
+from runnel.session import checkpointed
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import stream_result
 
@@ -334,3 +335,31 @@ LEFT JOIN w ON w.line_id = l.line_id
 LEFT JOIN sentiment_terms t ON t.term = lower(w.word)
 GROUP BY l.line_id
 """
+
+
+def sentiment_over_time(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """Mood of the chat per hour of arrival, and of the ``hours`` up to its end.
+
+    Lines are summed by hour first; each hour then adds its sums to the hours
+    that look back on it, so busy hours weigh more and no task sees all hours.
+    """
+    chat = _channel(spark, root, "chat").select("line_id", "arrival")
+    score = F.col("score")
+    hourly = chat.join(text_sentiment(spark, root), "line_id").groupBy(F.date_trunc("hour", "arrival").alias("window_start")).agg(
+        F.count("*").alias("lines"), F.count_if(score > 0).alias("positive"), F.count_if(score < 0).alias("negative"),
+        F.sum("score").alias("total"))
+    hourly = checkpointed(hourly)
+    later = F.explode(F.sequence(F.col("window_start"), F.col("window_start") + F.expr(f"INTERVAL {hours - 1} HOURS"), F.expr("INTERVAL 1 HOUR")))
+    day = hourly.select(later.alias("window_start"), "lines", "total").groupBy("window_start").agg(
+        (F.sum("total") / F.sum("lines")).alias("day_score"))
+    return hourly.join(day, "window_start").select(
+        "window_start", "lines", "positive", "negative", (F.col("total") / F.col("lines")).alias("mean_score"), "day_score")
+
+
+SENTIMENT_OVER_TIME_SQL = f"""
+WITH h AS (SELECT date_trunc('hour', l.arrival) AS window_start, count(*) AS lines, count(*) FILTER (WHERE s.score > 0) AS positive,
+                  count(*) FILTER (WHERE s.score < 0) AS negative, sum(s.score) AS total
+           FROM text_lines l JOIN ({TEXT_SENTIMENT_SQL}) s USING (line_id) GROUP BY 1)
+SELECT window_start, lines, positive, negative, total / lines AS mean_score, sum(total) OVER d / sum(lines) OVER d AS day_score FROM h
+WINDOW d AS (ORDER BY window_start RANGE BETWEEN INTERVAL 23 HOUR PRECEDING AND CURRENT ROW)
+"""
