@@ -113,13 +113,15 @@ def _settle(pieces: DataFrame, keep_first: bool) -> tuple[DataFrame, DataFrame]:
     """Stretches known to be repeated, and the pieces that still have to be compared.
 
     Grouping keeps two places of each anchor and content only, the first and
-    the last, so frequent ones are no burden.
+    the last, so frequent ones are no burden.  The groups are stored before
+    pieces are joined to them: Spark can then split the join of a frequent one.
     """
     place = F.struct("doc_id", "text_key", "start")
     shared = pieces.groupBy("anchor").agg(F.min(place).alias("a"), F.max(place).alias("b"),
                                           (F.min("content") != F.max("content")).alias("mixed"))
-    shared = stored(pieces.join(shared.where("a != b").select("anchor", "mixed"), "anchor"), "shared-pieces")
-    same = shared.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+    shared = stored(shared.where("a != b").select("anchor", "mixed"), "shared-anchors")
+    shared = stored(pieces.join(shared, "anchor"), "shared-pieces")
+    same = stored(shared.groupBy("anchor", "content").agg(F.min(place).alias("first"), F.max(place).alias("last")), "contents")
     known = shared.join(same, ["anchor", "content"]).withColumn("is_first", place.eqNullSafe(F.col("first")))
     known = known.withColumn("copied", F.col("first") != F.col("last"))
     repeated = known.where(F.col("copied") & ~F.col("is_first") if keep_first else F.col("copied"))
