@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import sys
+from collections.abc import Callable, Hashable
+from types import ModuleType
+from typing import TypeVar
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +13,8 @@ from pyspark.sql import functions as F
 from runnel.session import scratch_path, ship_package
 from runnel.sources.tables import read_table
 
+T = TypeVar("T")
+
 #: White space that separates words: the space and the control characters from tab to carriage return.
 WORD_GAP = "[\\x20\\x09-\\x0D]+"
 
@@ -25,6 +30,18 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.element_at(F.transform(F.array(value), use), 1)
 
 
+def kept_by_worker(key: Hashable, make: Callable[[], T]) -> T:
+    """What ``make`` returns, made once per Python worker process and key.
+
+    Spark runs many tasks in one worker, but sends this package anew with each
+    task, so its own variables start empty every time.
+    """
+    store = vars(sys.modules.setdefault("runnel_worker_store", ModuleType("runnel_worker_store")))
+    if key not in store.setdefault("kept", {}):
+        store["kept"][key] = make()
+    return store["kept"][key]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Compute ``df`` once into a table in the cluster's shared folder and read it from there."""
     path = scratch_path(df.sparkSession, name)

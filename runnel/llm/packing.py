@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from runnel.llm.common import read
+from runnel.llm.common import kept_by_worker, read
 from runnel.session import checkpointed, ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -150,7 +150,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, with_ids: bo
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = WordTokens(shared.value)
+        tokens = kept_by_worker(("word tokens", zlib.crc32(shared.value.encode()), len(shared.value)), lambda: WordTokens(shared.value))
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
