@@ -32,7 +32,9 @@ THRESHOLD = 0.2
 #: Letters of the beginnings of words that can be telling; a shorter word is its own beginning.
 LETTERS = range(3, 9)
 #: Words whose telling beginnings a model remembers before it starts anew.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 100_000
+#: Texts whose words are held at once; Arrow batches may be much larger.
+SLICE = 250
 
 
 def words_in(text: str | None) -> set[str]:
@@ -135,11 +137,13 @@ class ToxicityChain:
 
     def predict(self, texts) -> pd.DataFrame:
         """Probability of each category for each text."""
-        x, out = self._presence([words_in(t) for t in texts]), {}
-        for name, weights in self.weights.items():
-            out[name] = predict_linear(x, weights)
-            x = np.hstack([x, out[name][:, None]])
-        return pd.DataFrame(out, columns=list(self.weights))
+        rated, texts = [np.empty((0, len(self.weights)))], list(texts)
+        for at in range(0, len(texts), SLICE):
+            x = self._presence([words_in(t) for t in texts[at:at + SLICE]])
+            for weights in self.weights.values():
+                x = np.hstack([x, predict_linear(x, weights)[:, None]])
+            rated.append(x[:, len(self.vocabulary):])
+        return pd.DataFrame(np.concatenate(rated), columns=list(self.weights))
 
 
 def telling_beginnings(texts: DataFrame, most: int = 300, least_texts: int = 4,
