@@ -14,7 +14,9 @@ large for one task are dealt out in pairs of blocks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -27,6 +29,8 @@ from runnel.llm.components import components
 from runnel.llm.subwords import mix
 from runnel.session import checkpointed, ship_package
 
+#: Words of an n-gram.
+WORDS = 3
 #: Two sets are near if 100 times their intersection is at least this many times their union.
 PERCENT = 90
 #: Documents of a region that one task compares; two such blocks meet in a task if a region has more.
@@ -36,7 +40,7 @@ FEW = 64
 SETS = "doc_id long, n_shingles long, first long, second long, parts array<long>"
 
 
-def shingles(text: str | None, words: int = 3) -> np.ndarray:
+def shingles(text: str | None, words: int = WORDS) -> np.ndarray:
     """Sorted distinct 64-bit hashes of the ``words``-word n-grams of a text.
 
     ASCII letters count in lower case, and ASCII white space parts words.  A
@@ -86,27 +90,43 @@ def size_levels(largest: int, percent: int = PERCENT) -> np.ndarray:
     return np.array(bounds)
 
 
-_LEVELS = size_levels(10**9)
+@lru_cache
+def levels(percent: int) -> tuple[np.ndarray, list[tuple[int, int]]]:
+    """The levels of sizes and, for each, how many parts near sets can differ in and how many to make.
+
+    The smaller of two near sets lies in the level.  As many parts as may be
+    empty by chance are added, so that near sets also agree in one that is not.
+    """
+    bounds, layout = size_levels(10**9, percent), []
+    for least, above in zip(bounds[:-1].tolist(), bounds[1:].tolist()):
+        differ = (above - 1 + (above - 1) * 100 // percent) * (100 - percent) // (100 + percent)
+        parts = differ + 3
+        for _ in range(20):
+            empty = parts * math.exp(-least / parts)
+            more = differ + 3 + int(empty + 2 * math.sqrt(empty))
+            if not parts < more <= least + 10:
+                break
+            parts = more
+        layout.append((differ, parts))
+    return bounds, layout
 
 
 def part_keys(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
     """Keys of a set's parts; near but different sets share at least one.
 
-    A set takes part in its own level of sizes and the one below, each with as
-    many parts as sets of those levels can differ in, and three more.  Empty
-    parts have a key only if there are more than two.
+    A set takes part in its own level of sizes and the one below.  Near sets
+    agree in all parts but those they can differ in.  Empty parts have a key
+    only if there are so many that the agreeing ones could all be empty.
     """
-    n, out = len(hashes), []
-    own = int(np.searchsorted(_LEVELS, n, "right")) - 1
+    bounds, layout = levels(percent)
+    own, out = int(np.searchsorted(bounds, len(hashes), "right")) - 1, []
     spread = mix(hashes ^ np.uint64(0xA5A5A5A5A5A5A5A5))
     for level in (own, own - 1):
         if level < 0:
             continue
-        most = int(_LEVELS[min(level + 2, len(_LEVELS) - 1)]) - 1
-        differ = 2 * most * (100 - percent) // (100 + percent)
+        differ, parts = layout[level]
         if not differ:  # such sets are near only if they are equal
             continue
-        parts = differ + 3
         part = (spread >> np.uint64(32)).astype(np.int64) % parts
         order = np.argsort(part, kind="stable")
         begin = np.flatnonzero(np.r_[True, np.diff(part[order]) != 0])
@@ -114,7 +134,7 @@ def part_keys(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
             content = np.add.reduceat(spread[order], begin)
             number = part[order][begin].astype(np.uint64) + np.uint64(level << 32)
             keys = mix(content + mix(number))
-            if parts - len(begin) > 2:
+            if len(begin) <= differ:
                 empty = np.setdiff1d(np.arange(parts), part[order][begin]).astype(np.uint64)
                 keys = np.r_[keys, mix(mix(empty + np.uint64(level << 32)))]
         out.append(keys)
@@ -125,7 +145,8 @@ def near(overlap: np.ndarray, sizes: np.ndarray, size: int, percent: int = PERCE
     return 100 * overlap >= percent * (sizes + size - overlap)
 
 
-def region_links(ids: np.ndarray, sets: list[np.ndarray], few: int = FEW) -> Iterator[tuple[int, int]]:
+def region_links(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT,
+                 few: int = FEW) -> Iterator[tuple[int, int]]:
     """Links that connect all near sets of one region.
 
     Pivots split the region: each set goes to its nearest pivot, and to every
@@ -152,12 +173,12 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], few: int = FEW) -> Ite
         return shared
 
     def link(i: int, shared: np.ndarray, among: np.ndarray) -> Iterator[tuple[int, int]]:
-        for j in among[near(shared[among], sizes[among], sizes[i])]:
+        for j in among[near(shared[among], sizes[among], sizes[i], percent)]:
             if group[i] != group[j]:
                 group[group == group[j]] = group[i]
                 yield int(ids[i]), int(ids[j])
 
-    window = 2 * (1 - PERCENT / 100) + 1e-9
+    window = 2 * (1 - percent / 100) + 1e-9
     stack = [np.arange(len(sets))]
     while stack:
         members = stack.pop()
@@ -178,12 +199,12 @@ def region_links(ids: np.ndarray, sets: list[np.ndarray], few: int = FEW) -> Ite
                 yield from link(i, overlaps(i), others)
 
 
-def near_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
-    """The size of each text's set of three-word n-grams and the group it belongs to.
+def near_groups(docs: DataFrame, words: int = WORDS, percent: int = PERCENT, block: int = BLOCK) -> DataFrame:
+    """The size of each text's set of n-grams of ``words`` words and the group it belongs to.
 
     ``docs`` has ``doc_id`` and ``text``.  Returns ``doc_id``, ``n_shingles`` and
     ``component_id``: the smallest id reachable through pairs whose sets have at
-    least 90 % of their union in common.  A text without words has an empty set
+    least ``percent`` % of their union in common.  A text without words has an empty set
     and is a group of its own; so is a row without an id, whose group is null.
     Repeated rows each come back.
     """
@@ -196,10 +217,11 @@ def near_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
             for at in range(0, len(batch), 500):
                 rows = []
                 for doc_id, text in zip(batch["doc_id"][at:at + 500], batch["text"][at:at + 500]):
-                    s = shingles(text.as_py())
+                    s = shingles(text.as_py(), words)
                     with np.errstate(over="ignore"):
+                        keys = part_keys(s, percent)
                         sums = (s.sum(dtype=np.uint64), mix(s + np.uint64(1)).sum(dtype=np.uint64))
-                    rows.append((doc_id.as_py(), len(s), *(int(x.astype(np.int64)) for x in sums), part_keys(s).view(np.int64)))
+                    rows.append((doc_id.as_py(), len(s), *(int(x.astype(np.int64)) for x in sums), keys.view(np.int64)))
                 columns = [*([*c] for c in zip(*rows))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns[:4]]
                                                  + [pa.array(columns[4], pa.list_(pa.int64()))], names)
@@ -228,7 +250,7 @@ def near_groups(docs: DataFrame, block: int = BLOCK) -> DataFrame:
 
     def compare(frame: pd.DataFrame) -> pd.DataFrame:
         frame = frame.drop_duplicates("leader").sort_values("leader")
-        found = region_links(frame["leader"].to_numpy(), [shingles(t) for t in frame["text"]])
+        found = region_links(frame["leader"].to_numpy(), [shingles(t, words) for t in frame["text"]], percent)
         return pd.DataFrame(found, columns=["a", "b"]).astype("int64")
 
     links = texts.groupBy("component", "row", "column").applyInPandas(compare, "a long, b long")
