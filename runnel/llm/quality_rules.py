@@ -22,6 +22,8 @@ BOILERPLATE = ("lorem ipsum", "javascript", "cookie policy", "privacy policy", "
                "share this", "skip to content")
 #: Characters that separate the entries of menus and tables.
 SEPARATORS = "|•»›>"
+#: Marks with which a sentence, a quotation or an item of a list ends.
+CLOSING = ".!?:;,…。！？؟।\"'”’»)]"
 #: Symbols that prose rarely holds.
 SYMBOLS = "#*$%&|<>"
 
@@ -39,18 +41,21 @@ def count_of(text: Column, characters: str) -> Column:
 def failing_line(line: Column) -> Column:
     """Whether a line is navigation, boilerplate or mostly symbols rather than prose.
 
-    Navigation has a separator for every fifteen characters, a line of symbols
-    one for every ten, and shouting an exclamation or question mark for every
-    twelve.  Only lines below 200 characters are tested for boilerplate
-    phrases.  An empty line never fails.
+    A line below 60 characters needs a closing mark at its end.  Navigation has
+    a separator for every fifteen characters, a line of symbols one for every
+    ten, shouting an exclamation or question mark for every twelve, and
+    boilerplate one of its phrases for every two hundred.  An empty line never
+    fails.
     """
     length = F.length(line)
     navigation = count_of(line, SEPARATORS) * 15 > length
     no_prose = (count_of(line, SYMBOLS + "{}[]\\^~=_") * 10 > length) | (count_of(line, "!?") * 12 > length)
     # The three tests above can only hold for a line with many marks in all, so one count spares most lines the rest.
     marked = count_of(line, SEPARATORS + SYMBOLS + "{}[]\\^~=_!?") * 15 > length
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
-    return (length > 0) & ((marked & (navigation | no_prose)) | ((length < 200) & phrase))
+    phrases = "|".join(BOILERPLATE)
+    boilerplate = F.lower(line).rlike(phrases) & ((F.size(F.split(F.lower(line), phrases, -1)) - 1) * 200 > length)
+    unclosed = (length < 60) & ~line.rlike("[" + re.escape(CLOSING) + "]\\s*$")
+    return (length > 0) & (unclosed | (marked & (navigation | no_prose)) | boilerplate)
 
 
 def measure(docs: DataFrame, most_lost: float = 0.5) -> DataFrame:

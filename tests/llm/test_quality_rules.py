@@ -2,7 +2,7 @@ import random
 import re
 from collections import Counter
 
-from runnel.llm.quality_rules import clean_lines, measure
+from runnel.llm.quality_rules import clean_lines, failing_line, measure
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,3 +39,13 @@ def test_documents_that_lose_too_much_are_rejected(spark):
     found = measure(rows).withColumn("text", clean_lines(rows["text"])).orderBy("doc_id").collect()
     assert [r["verdict"]["kept"] for r in found] == [True, False]
     assert found[0]["text"] == f"{prose}\n{other}"
+
+
+def test_menu_entries_and_long_boilerplate_fail(spark):
+    menu = "\n".join("Home News Sport Weather Travel Food Health Science Games Contact".split())
+    notice = "By using this site you accept our cookie policy and our terms of use and may sign in or sign up. " * 4
+    story = "They clicked on the link to read more, and then the whole family sat down and talked about it. " + (
+        "Nobody in the house had expected such a long and quiet evening, with so many stories told by the fire. " * 3)
+    lines = spark.createDataFrame([(menu.split("\n")[0],), (notice,), (story,), ("",), ("He left.",)], "line string")
+    assert [r[0] for r in lines.select(failing_line(lines["line"])).collect()] == [True, True, False, False, False]
+    assert not measure(spark.createDataFrame([(menu,)], "text string")).first()["verdict"]["kept"]
