@@ -9,6 +9,7 @@ characters follow each other as in random strings is reported as ``markov``.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
                     re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
-#: Strings that the Markov models judge, and in samples also the shorter ones that they learn from.
+#: Strings that the Markov models judge, and also the shorter ones that they learn from.
 STRING = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 ORDINARY = re.compile(r"[A-Za-z0-9+/_=-]{6,}")
 SPAN = "array<struct<kind:string,start:int,end:int>>"
@@ -37,56 +38,71 @@ def known_spans(text: str) -> list[tuple[str, int, int]]:
     return found + [("hex", *m.span()) for m in HEX.finditer(text)]
 
 
+def _codes(string: str) -> np.ndarray:
+    return np.frombuffer(string.encode("ascii", "replace"), np.uint8)
+
+
+def transitions(strings: Iterable[str]) -> np.ndarray:
+    """How often each ASCII character comes right after each other one."""
+    counts = np.zeros((128, 128), np.int64)
+    for string in strings:
+        codes = _codes(string)
+        np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    return counts
+
+
 class StringModel:
-    """Log-likelihood ratio per character between random and ordinary strings."""
+    """Log-likelihood ratio per character between random and ordinary strings, from their ``transitions``."""
 
-    def __init__(self, random: list[str], ordinary: list[str], smoothing: float = 0.5):
-        self.ratio = self._transitions(random, smoothing) - self._transitions(ordinary, smoothing)
+    def __init__(self, random: np.ndarray, ordinary: np.ndarray, smoothing: float = 0.5):
+        self.ratio = self._log_shares(random + smoothing) - self._log_shares(ordinary + smoothing)
 
     @staticmethod
-    def _codes(string: str) -> np.ndarray:
-        return np.frombuffer(string.encode("ascii", "replace"), np.uint8)
-
-    def _transitions(self, strings: list[str], smoothing: float) -> np.ndarray:
-        counts = np.full((128, 128), smoothing)
-        for s in strings:
-            codes = self._codes(s)
-            np.add.at(counts, (codes[:-1], codes[1:]), 1)
+    def _log_shares(counts: np.ndarray) -> np.ndarray:
         return np.log(counts / counts.sum(axis=1, keepdims=True))
 
     def score(self, string: str) -> float:
-        codes = self._codes(string)
+        codes = _codes(string)
         return float(self.ratio[codes[:-1], codes[1:]].mean()) if len(codes) > 1 else 0.0
 
 
-def learn_strings(docs: DataFrame, sample_docs: int = 4000, strings: int = 20_000) -> StringModel:
+def learn_strings(docs: DataFrame, sample_docs: int = 4000) -> StringModel:
     """Train the two models on strings labelled by the known forms.
 
     Values of known credentials are the random strings; all other strings of
-    the same characters are ordinary.  ``sample_docs`` texts, chosen by a hash
-    of their id, and ``strings`` strings per label bound the sample.  Random
-    strings of the whole alphabet are added, so that a corpus with few or no
-    known credentials still has a model.
+    the same characters are ordinary.  Each different string of ``sample_docs``
+    texts, chosen by a hash of their id, counts once and whole.  Only counts of
+    character pairs reach the driver.  Random strings of the whole alphabet are
+    added, so that a corpus with few or no known credentials still has a model.
     """
     ship_package(docs.sparkSession)
 
     @F.udf("array<struct<random:boolean,string:string>>")
     def labelled(text):
         spans = known_spans(text or "")
-        found = {(True, (ASSIGN.fullmatch(text[a:b]) or [0, 0, text[a:b]])[2][:200]) for _, a, b in spans}
+        found = {(True, (ASSIGN.fullmatch(text[a:b]) or [0, 0, text[a:b]])[2]) for _, a, b in spans}
         clear = list(text or "")
         for _, a, b in spans:
             clear[a:b] = " " * (b - a)
-        return sorted(found | {(False, s[:200]) for s in ORDINARY.findall("".join(clear))})
+        return sorted(found | {(False, s) for s in ORDINARY.findall("".join(clear))})
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            pairs = np.stack([transitions(frame["string"][frame["random"] == label]) for label in (False, True)]).ravel()
+            at = np.flatnonzero(pairs)
+            yield pd.DataFrame({"at": at, "n": pairs[at]})
 
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_docs).distinct()
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    rows = texts.select(F.inline(labelled("text"))).distinct()
-    samples = {label: [r[0] for r in rows.where(F.col("random") == label).select("string")
-                       .orderBy(F.xxhash64("string"), "string").limit(strings).collect()] for label in (True, False)}
+    strings = texts.select(F.inline(labelled("text"))).distinct()
+    found = strings.mapInPandas(count, "at long, n long").groupBy("at").agg(F.sum("n")).collect()
+    pairs = np.zeros(2 * 128 * 128, np.int64)
+    for at, n in found:
+        pairs[at] = n
+    ordinary, random = pairs.reshape(2, 128, 128)
     alphabet = list("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_-")
     made = np.random.default_rng(7).choice(alphabet, (2000, 40))
-    return StringModel(samples[True] + ["".join(row) for row in made], samples[False])
+    return StringModel(random + transitions("".join(row) for row in made), ordinary)
 
 
 def secret_spans(text: Column, model: StringModel, threshold: float = 0.7) -> Column:
