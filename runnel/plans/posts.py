@@ -50,8 +50,8 @@ FROM ({POSTS_SQL}) GROUP BY postType
 """
 
 
-def post_running_average(spark: SparkSession, root: str) -> DataFrame:
-    """Per batch and type present in it: running average storage.
+def running_average_history(spark: SparkSession, root: str) -> DataFrame:
+    """Bounded-input form of ``post_running_average`` from running sums (for checking).
 
     Rows are summed per (type, batch) first, so the ordered running sum
     touches one row per type and batch, however many posts a batch holds.
@@ -93,9 +93,14 @@ def running_average_stream(post_stream: DataFrame, fold=running_average_fold) ->
                        OUTPUT_SCHEMA, STATE_SCHEMA, "update")
 
 
-def post_average_user_state(spark: SparkSession, root: str) -> DataFrame:
-    """The running average produced by a caller-supplied fold over keyed state."""
-    run = _run_state_stream(spark, running_average_stream(posts(spark, root, stream=True)), "post-user-state")
+def post_running_average(spark: SparkSession, root: str) -> DataFrame:
+    """Per batch and type present in it: running average storage, from totals that the stream keeps per type."""
+    return post_average_user_state(spark, root, running_average_fold)
+
+
+def post_average_user_state(spark: SparkSession, root: str, fold=running_average_fold) -> DataFrame:
+    """What the caller's ``fold`` over keyed state returns for each batch and type, in update mode."""
+    run = _run_state_stream(spark, running_average_stream(posts(spark, root, stream=True), fold), "post-user-state")
     return read_output(spark, run, "update", _output_struct(spark)).drop("batch")
 
 

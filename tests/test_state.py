@@ -3,7 +3,7 @@
 import os
 
 from runnel.plans.posts import (
-    milestone_fold, post_average_storage, post_running_average, running_average_fold,
+    milestone_fold, post_average_storage, running_average_history, running_average_fold,
     running_average_from_folder, storage_milestones,
 )
 from runnel.streaming.runner import read_output
@@ -29,7 +29,7 @@ def _write(spark, path, batches, first=1):
 def test_window_form_matches_hand_results(spark, scratch):
     _write(spark, os.path.join(scratch, "post_lines.parquet"), BATCHES)
     got = {(r["batch_id"], r["postType"]): r["averageStorage"]
-           for r in post_running_average(spark, scratch).collect()}
+           for r in running_average_history(spark, scratch).collect()}
     assert got.keys() == EXPECTED.keys()
     for k, v in EXPECTED.items():
         assert abs(got[k] - v) < 1e-9, k
