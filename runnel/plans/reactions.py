@@ -17,7 +17,7 @@ from runnel.functions.text import upper_full
 from runnel.operators.decode import decode_envelopes, decode_reactions, good, quarantine
 from runnel.operators.live_average import AVERAGES, live_averages
 from runnel.operators.sessions import gap_sessions
-from runnel.session import scratch_path
+from runnel.session import ROCKSDB, scratch_path, settings
 from runnel.sources.tables import read_table, stream_table
 from runnel.streaming.runner import ingest, run_batches, stream_result
 from runnel.streaming.upserts import UpsertTable
@@ -251,7 +251,8 @@ def reaction_live_corrections(spark: SparkSession, root: str, table: str | None
     stream_result(spark, quarantine(records, ["partition", "offset"]), "live-averages-rejects", "append", rejects,
                   f"{checkpoint}/rejects")
     live = live_averages(good(records).withColumn("batch", F.date_trunc("minute", "timestamp")), ROLLING_ROWS)
-    run_batches(live, averages.write, f"{checkpoint}/averages", "update")
+    with settings(spark, ROCKSDB):
+        run_batches(live, averages.write, f"{checkpoint}/averages", "update")
     return averages.read(spark)
 
 

@@ -6,6 +6,7 @@ import os
 import random
 
 from runnel.plans.reactions import reaction_live_corrections, reactions_rolling_average
+from runnel.session import ROCKSDB, settings
 
 
 def _replay(records):
@@ -52,3 +53,13 @@ def test_final_averages_equal_the_bounded_job(spark, small_root):
     found = {(r["subject"], r["session"], r["seq"]): r["final_avg"] for r in reaction_live_corrections(spark, small_root).collect()}
     want = {(r["subject"], r["session"], r["seq"]): r["rolling_avg"] for r in reactions_rolling_average(spark, small_root).collect()}
     assert found == want
+
+
+def test_works_in_a_session_with_the_default_state_store(spark, scratch):
+    _store(spark, scratch, [(m, 0, m, 1, "a", m, 100 * m) for m in range(1, 4)])
+    name, = ROCKSDB
+    default = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    with settings(spark, {name: default}):
+        found = {(r["seq"], r["final_avg"]) for r in reaction_live_corrections(spark, scratch).collect()}
+        assert spark.conf.get(name) == default
+    assert found == {(1, 100.0), (2, 150.0), (3, 200.0)}
