@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -27,6 +27,8 @@ from runnel.session import checkpointed, ship_package
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 #: Words whose ids a worker remembers before it starts anew.
 REMEMBERED_WORDS = 600_000
+#: A batch of pieces is closed when it has so many, or so many token ids.
+BATCH_ROWS, BATCH_TOKENS = 20_000, 1_000_000
 #: Marks that are tokens of their own when they follow a letter.
 MARKS = (b".", b",", b"!", b"?")
 
@@ -138,6 +140,23 @@ class WordTokens:
         return b"".join(map(self.known.__getitem__, words))
 
 
+def piece_batches(rows: Iterable[tuple], with_ids: bool) -> Iterator[pa.RecordBatch]:
+    """Pieces as record batches, each small enough for several tasks to hold theirs at once."""
+    fields = list(zip([field.split()[0] for field in PIECES.split(", ")] + ["ids"],
+                      [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]))
+    schema = pa.schema(fields if with_ids else fields[:-1])
+    many = lambda rows: pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
+    batch, tokens = [], 0
+    for row in rows:
+        batch.append(row)
+        tokens += row[3] if with_ids else 0
+        if len(batch) >= BATCH_ROWS or tokens >= BATCH_TOKENS:
+            yield many(batch)
+            batch, tokens = [], 0
+    if batch:
+        yield many(batch)
+
+
 def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, with_ids: bool = False) -> DataFrame:
     """Cut each document's token ids, closed by id 0, into pieces of at most ``size``.
 
@@ -151,23 +170,17 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, with_ids: bo
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = kept_by_worker(("word tokens", zlib.crc32(shared.value.encode()), len(shared.value)), lambda: WordTokens(shared.value))
-        for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                data = tokens.encode(text.as_py()) + bytes(4)
-                for number, start in enumerate(range(0, len(data), 4 * size)):
-                    part = data[start:start + 4 * size]
-                    rows.append((doc_id, number, start // 4, len(part) // 4, zlib.crc32(part))
-                                + ((part,) if with_ids else ()))
-                if len(rows) > 20_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
-                    rows = []
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
+        def rows() -> Iterator[tuple]:
+            for batch in batches:
+                for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+                    data = tokens.encode(text.as_py()) + bytes(4)
+                    for number, start in enumerate(range(0, len(data), 4 * size)):
+                        part = data[start:start + 4 * size]
+                        yield (doc_id, number, start // 4, len(part) // 4, zlib.crc32(part)) + ((part,) if with_ids else ())
+
+        yield from piece_batches(rows(), with_ids)
 
     schema = PIECES + ", ids binary" * with_ids
-    names = [field.split()[0] for field in schema.split(", ")]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
     return docs.select("doc_id", "text").mapInArrow(pieces, schema)
 
 

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from runnel.llm.packing import OpenSequences, pack, plan_sequences, read_tokenizer, token_pieces
+from runnel.llm.packing import OpenSequences, pack, piece_batches, plan_sequences, read_tokenizer, token_pieces
 
 
 def test_tightest_open_sequence_is_found():
@@ -52,3 +52,10 @@ def test_pieces_hold_the_tokenizers_ids_without_gaps(docs, size):
 
 def test_no_documents(no_docs):
     assert pack(token_pieces(no_docs, read_tokenizer())).count() == 0
+
+
+def test_batches_of_long_pieces_stay_small():
+    rows = [(d, 0, 0, 2048, 1, bytes(4 * 2048)) for d in range(2000)]
+    batches = list(piece_batches(iter(rows), with_ids=True))
+    assert [r for b in batches for r in b["doc_id"].to_pylist()] == list(range(2000))
+    assert max(b.nbytes for b in batches) < 5_000_000
