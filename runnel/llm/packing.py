@@ -25,12 +25,14 @@ from runnel.llm.common import kept_by_worker, read
 from runnel.session import checkpointed, ship_package
 
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
-#: Words whose ids a worker remembers before it starts anew.
-REMEMBERED_WORDS = 600_000
+#: Words whose ids a worker remembers at most.
+REMEMBERED_WORDS = 300_000
 #: A batch of pieces is closed when it has so many, or so many token ids.
 BATCH_ROWS, BATCH_TOKENS = 20_000, 1_000_000
-#: Marks that are tokens of their own when they follow a letter.
-MARKS = (b".", b",", b"!", b"?")
+#: Marks that never share a token with the letter they follow.
+MARKS = b".,!?;:)#$%&*"
+#: Characters of Latin-1; no letter among them changes with those around it.
+LATIN = "".join(map(chr, range(0x100)))
 
 
 class OpenSequences:
@@ -102,11 +104,11 @@ def plan_sequences(counts: dict[int, int], size: int) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["length", "rank", "first", "per_sequence", "offset"], dtype="int64")
 
 
-class WordTokens:
+class WordTokens(dict):
     """Token ids of texts, from a tokenizer whose tokens never join across white space.
 
     Remembers the ids of words, since encoding a word costs far more than
-    looking it up.  Upper-case ASCII letters and a mark after a letter change
+    looking it up.  Upper-case ASCII letters and marks after a letter change
     no other id of such a tokenizer, so words differing in them are shared.
     """
 
@@ -115,29 +117,44 @@ class WordTokens:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.encoder = Tokenizer.from_str(tokenizer)
-        self.known: dict[bytes, bytes] = {}
-
-    def _learn(self, words: set[bytes]) -> None:
-        marked = {w for w in words if w[-1:] in MARKS and w[-2:-1].isalpha()}
-        stems = {w[:-1] for w in marked} | {w[-1:] for w in marked} | (words - marked)
-        new = [w for w in stems if w not in self.known]
-        encoded = self.encoder.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, encoded))
-        self.known.update((w, self.known[w[:-1]] + self.known[w[-1:]]) for w in marked)
+        self.model = self.encoder.model
+        self.spelled = {ord(c): self._spelled(c) for c in LATIN if c.isalpha()}
+        latin = "".join(map(chr, self.spelled))
+        self.by_letter = self._of_letters(latin) == self.encoder.encode(latin, add_special_tokens=False).ids
+
+    def _spelled(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        if self.encoder.normalizer:
+            letter = self.encoder.normalizer.normalize_str(letter)
+        if self.encoder.pre_tokenizer:
+            letter = "".join(part for part, _ in self.encoder.pre_tokenizer.pre_tokenize_str(letter))
+        return letter
+
+    def _of_letters(self, word: str) -> list[int]:
+        """The ids of a word of Latin letters, in a third of the time that the whole tokenizer takes."""
+        return [token.id for token in self.model.tokenize(word.translate(self.spelled))]
+
+    def __missing__(self, word: bytes) -> bytes:
+        stem = word.rstrip(MARKS)
+        if len(stem) < len(word) and stem[-1:].isalpha():
+            ids = self[stem] + self[word[len(stem):]]
+        else:
+            text = word.decode()
+            latin = self.by_letter and text.isalpha() and (text.isascii() or max(text) <= LATIN[-1])
+            found = self._of_letters(text) if latin else self.encoder.encode(text, add_special_tokens=False).ids
+            ids = np.array(found, "<u4").tobytes()
+        if len(self) >= REMEMBERED_WORDS:  # the words met first stay: most frequent ones are among them
+            for _ in range(REMEMBERED_WORDS // 4):
+                self.popitem()
+        self[word] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
         """The ids of a text as unsigned little-endian 32-bit integers; none for a null text."""
         data = (text or "").encode("utf-8", "replace")
         if b"<|" not in data:  # special tokens are written in lower case only
             data = data.lower()
-        words = data.replace(b"\n", b" ").split(b" ")
-        new = set(words).difference(self.known)
-        if len(self.known) + len(new) > REMEMBERED_WORDS:
-            self.known.clear()
-            new = set(words)
-        if new:
-            self._learn(new)
-        return b"".join(map(self.known.__getitem__, words))
+        return b"".join(map(self.__getitem__, data.replace(b"\n", b" ").split(b" ")))
 
 
 def piece_batches(rows: Iterable[tuple], with_ids: bool) -> Iterator[pa.RecordBatch]:

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from runnel.llm.packing import OpenSequences, pack, piece_batches, plan_sequences, read_tokenizer, token_pieces
+from runnel.llm import packing
+from runnel.llm.packing import OpenSequences, WordTokens, pack, piece_batches, plan_sequences, read_tokenizer, token_pieces
 
 
 def test_tightest_open_sequence_is_found():
@@ -59,3 +60,23 @@ def test_batches_of_long_pieces_stay_small():
     batches = list(piece_batches(iter(rows), with_ids=True))
     assert [r for b in batches for r in b["doc_id"].to_pylist()] == list(range(2000))
     assert max(b.nbytes for b in batches) < 5_000_000
+
+
+def test_words_have_the_ids_of_the_whole_text():
+    tokens = WordTokens(read_tokenizer())
+    assert tokens.by_letter
+    odd = ["The fin\u0301 FIN\u00c9E fin\u00e9e... na\u00efve, \u0130stanbul! \u0130", "don't we'll x's. ''s 's", "a$$$ b,%%% \u00e9** 12:30; (so)",
+           "end<|endoftext|>. <|endoftext|> <|x|>", "\u03a3\u03a3 \u01c5 \u02b0a \ufb01n \u4f60\u597d, \u1112\u1161", "a\u00a0b\tc\r\nd\u2003 e", "", "\u00aa\u00ba \u00df\u1e9e"]
+    for text in odd:
+        ids = tokens.encoder.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == ids, text
+
+
+def test_frequent_words_stay_when_the_memory_is_full(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 8)
+    tokens = WordTokens(read_tokenizer())
+    for number in range(50):
+        text = "the sea w" + "xyz"[number % 3] * number
+        ids = tokens.encoder.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(tokens.encode(text), "<u4").tolist() == ids
+        assert {b"the", b"sea"} <= tokens.keys() and len(tokens) <= 8
