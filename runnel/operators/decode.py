reaction_live_corrections: read each JSON record once

Symptom: both streams of the job spent most of their JVM time on reading JSON, and the one with readable clicks read each message twice.
Evidence: the plan repeated the whole reader in the filter and in the projection after it, and ran it in interpreted lambdas. Over 0.04 GB the two reading stages took 36 and 78 JVM CPU seconds.
Fix: each step of the reader is a column of generated code that runs once per row, and filters on the record stay behind it. All jobs that read JSON records share it; what they accept and return is unchanged.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3156 -> 1831 s, shuffle 1.55 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 81 -> 23 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 17373 -> 9285 s, shuffle 9.29 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 203 -> 54 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3352 -> 1881 s, shuffle 1.55 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 88 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -83,41 +83,17 @@ def quarantine(df: DataFrame, keys: list[str], text: str = "value") -> DataFrame
     return df.where(~F.col(OK)).select(*keys, text)
 
 
-def _sole_object(listed: Column) -> Column:
-    """The object in ``listed``, a variant array, if it holds nothing else; else null."""
-    only = F.try_variant_get(listed, "$[0]", "variant")
-    single = F.try_variant_get(listed, "$[1]", "variant").isNull()
-    return F.when(single & F.schema_of_variant(only).startswith("OBJECT"), only)
-
-
 def json_object(text: Column) -> Column:
     """``text`` as a variant if it is one complete, strictly valid JSON object; else null.
 
     Text around the object, a second object, single quotes, ``NaN`` and a
     field name that occurs twice all make it null.
     """
-    return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), _sole_object)
-
+    def sole(listed: Column) -> Column:
+        single = F.try_variant_get(listed, "$[1]", "variant").isNull()
+        return F.when(single & text.rlike(r"^\s*\{"), F.try_variant_get(listed, "$[0]", "variant"))
 
-def _read_fields(whole: Column, schema: T.StructType) -> Column:
-    """The fields of a JSON object as a struct with ``OK``: whether each has a value of its kind or none."""
-    def read(field: T.StructField) -> Column:
-        kind = field.dataType.simpleString()
-        value = F.try_variant_get(whole, f"$.{field.name}", "variant")
-        typed = F.try_variant_get(whole, f"$.{field.name}", kind)
-        found = F.schema_of_variant(value)
-        fits = found.rlike(f"^({JSON_KINDS[kind]})$") & typed.isNotNull()
-        return F.struct(typed.alias("value"), (value.isNull() | (found == "VOID") | fits).alias("fits"))
-
-    def flat(fields: Column) -> Column:
-        names = [f.name for f in schema.fields]
-        fits = whole.isNotNull()
-        for name in names:
-            fits = fits & fields[name]["fits"]
-        return F.struct(*[F.when(fits, fields[name]["value"]).alias(name) for name in names],
-                        F.coalesce(fits, F.lit(False)).alias(OK))
-
-    return once(F.struct(*[read(f).alias(f.name) for f in schema.fields]), flat)
+    return once(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), sole)
 
 
 def parse_json_object(df: DataFrame, text: Column, schema: T.StructType) -> DataFrame:
@@ -125,8 +101,29 @@ def parse_json_object(df: DataFrame, text: Column, schema: T.StructType) -> Data
 
     A value of another kind than its field's, such as a number for a text, or
     one out of its type's range makes the record bad; all its fields are null then.
+
+    Steps that others refer to are columns of their own, which Spark computes
+    once per row. Filters on the record would repeat them all if they were
+    moved before them; ``explode``, which gives each row its one record, keeps
+    filters behind it.
     """
-    return df.withColumn(RECORD, once(json_object(text), lambda whole: _read_fields(whole, schema)))
+    types = {f.name: f.dataType.simpleString() for f in schema.fields}
+    whole, kinds, values = F.col("_object"), F.col("_kinds"), F.col("_values")
+    fits = whole.isNotNull()
+    for name in types:
+        fits = fits & (values[name].isNotNull() | F.coalesce(kinds[name] == "VOID", F.lit(True)))
+    steps = {
+        "_object": json_object(text),
+        "_kinds": F.struct(*[F.schema_of_variant(F.try_variant_get(whole, f"$.{name}", "variant")).alias(name) for name in types]),
+        "_values": F.struct(*[F.when(kinds[name].rlike(f"^({JSON_KINDS[kind]})$"), F.try_variant_get(whole, f"$.{name}", kind)).alias(name)
+                              for name, kind in types.items()]),
+        "_fits": fits,
+    }
+    read = df
+    for name, step in steps.items():
+        read = read.withColumn(name, step)
+    record = F.struct(*[F.when(F.col("_fits"), values[name]).alias(name) for name in types], F.col("_fits").alias(OK))
+    return read.select("*", F.explode(F.array(record)).alias(RECORD)).drop(*steps)
 
 
 def decode_people(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_id",)) -> DataFrame:

@@ -77,6 +77,13 @@ def test_only_whole_strict_json_objects_with_the_right_kinds_pass(spark):
     assert passed == set(range(len(fine)))
 
 
+def test_a_filter_on_the_record_does_not_parse_the_text_again(spark):
+    from runnel.operators.decode import decode_cars
+    rows = spark.createDataFrame([(1, '{"Name":"a"}')], "record_id long, value string")
+    plan = good(decode_cars(rows).where("Name > ''"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson") == 1
+
+
 def test_dates_after_9999_are_kept(spark):
     from runnel.operators.decode import decode_reactions, decode_timed_colors
     late = 300_000_000_000_000
