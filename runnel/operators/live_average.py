reaction_live_corrections: send Python only what the averages need

Symptom: keeping the averages took as much CPU time in Python as everything else in the JVM.
Evidence: whole messages with their text and timestamps went through the shuffle to Python, pandas grouped the few rows of each session again by batch, and every batch averaged all clicks of the session anew. Over 0.04 GB: 3584 Python CPU seconds a GB and 142 MB shuffled.
Fix: only the seven needed columns are shuffled, rows are grouped as plain tuples, and only clicks within reach of a new or changed one are averaged again. Records without a time belong to no batch and are left out, also where a session has no others, which used to fail.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3156 -> 1831 s, shuffle 1.55 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 81 -> 23 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 17373 -> 9285 s, shuffle 9.29 -> 6.11 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 4.00 GB, longest task 203 -> 54 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 3352 -> 1881 s, shuffle 1.55 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 88 -> 25 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -8,9 +8,12 @@ of those after it only; these are published again.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from runnel.session import ship_package
@@ -24,13 +27,24 @@ def correct(clicks: dict[int, list], arrived: Iterator[tuple], rows: int) -> set
 
     Of several records of a click, the one with the smallest partition and
     offset counts.  ``clicks`` maps each ``seq`` to the rest of its state.
+    Only clicks less than ``rows`` after one that is new or has another value
+    can have another average.
     """
+    moved = set()
     for seq, partition, offset, delta in arrived:
-        known = clicks.setdefault(seq, [partition, offset, delta, None, None, 0])
-        if (partition, offset) < (known[0], known[1]):
+        known = clicks.get(seq)
+        if known is None:
+            clicks[seq] = [partition, offset, delta, None, None, 0]
+            moved.add(seq)
+        elif (partition, offset) < (known[0], known[1]):
+            if known[2] != delta:
+                moved.add(seq)
             known[:3] = partition, offset, delta
-    changed, order = set(), sorted(clicks)
+    changed, order, reach = set(), sorted(clicks) if moved else [], 0
     for at, seq in enumerate(order):
+        reach = rows if seq in moved else reach - 1
+        if reach <= 0:
+            continue
         values = [clicks[s][2] for s in order[max(0, at + 1 - rows):at + 1]]
         average, click = sum(values) / len(values), clicks[seq]
         if click[3] is None:
@@ -55,10 +69,11 @@ class SessionAverages(StatefulProcessor):
     def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
         clicks = {seq: list(rest) for seq, *rest in self.clicks.get()}
         changed: set[int] = set()
-        arrived = pd.concat(list(rows)).sort_values(["batch", "partition", "offset"])
-        for _, batch in arrived.groupby("batch"):
-            records = zip(*(batch[c].tolist() for c in ("seq", "partition", "offset", "deltaTime")))
-            changed |= correct(clicks, records, self.rows)
+        columns = ["batch", "partition", "offset", "seq", "deltaTime"]
+        arrived = [record for part in rows for record in zip(*(part[c].tolist() for c in columns))]
+        arrived.sort(key=itemgetter(0, 1, 2))
+        for _, batch in groupby(arrived, key=itemgetter(0)):
+            changed |= correct(clicks, ((seq, partition, offset, delta) for _, partition, offset, seq, delta in batch), self.rows)
         self.clicks.put([(seq, *rest) for seq, rest in clicks.items()])
         if changed:
             yield pd.DataFrame([(*key, s, *clicks[s][3:]) for s in sorted(changed)],
@@ -73,9 +88,13 @@ def live_averages(clicks: DataFrame, rows: int) -> DataFrame:
 
     ``clicks`` is a stream with ``subject``, ``session``, ``seq``, ``deltaTime``,
     the position ``partition`` and ``offset``, and ``batch``, the arrival batch
-    in whose order records take effect.  A session's clicks are few, so its
-    state is small; sessions are spread over all tasks.
+    in whose order records take effect, as a timestamp; records without one are
+    left out.  A session's clicks are few, so its state is small; sessions are
+    spread over all tasks.  Only these columns are shuffled and handed to
+    Python, the batch as a number, which Python reads faster than a timestamp.
     """
     ship_package(clicks.sparkSession)
-    return clicks.groupBy("subject", "session").transformWithStateInPandas(
+    needed = clicks.where(F.col("batch").isNotNull()).select(
+        "subject", "session", "seq", "partition", "offset", "deltaTime", F.unix_micros("batch").alias("batch"))
+    return needed.groupBy("subject", "session").transformWithStateInPandas(
         SessionAverages(rows), AVERAGES, outputMode="Update", timeMode="None")

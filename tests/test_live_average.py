@@ -5,6 +5,7 @@ import json
 import os
 import random
 
+from runnel.operators.live_average import live_averages
 from runnel.plans.reactions import reaction_live_corrections, reactions_rolling_average
 from runnel.session import ROCKSDB, settings
 
@@ -32,6 +33,7 @@ def _store(spark, root, records):
     rows = [(b"1", json.dumps({"subject": u, "session": s, "seq": q, "deltaTime": d, "sentAt": 0}).encode(), "reactions", p, o,
              start + dt.timedelta(minutes=m, seconds=o % 60), 0) for m, p, o, u, s, q, d in records]
     rows.append((None, b"{", "reactions", 9, len(records), start, 0))
+    rows.append((None, rows[0][1].replace(b"1", b"9"), "reactions", 8, len(records), None, 0))  # in no batch, since it has no time
     spark.createDataFrame(rows, "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int") \
          .repartition(2).write.mode("append").parquet(os.path.join(root, "kafka_messages.parquet"))
 
@@ -55,6 +57,13 @@ def test_final_averages_equal_the_bounded_job(spark, small_root):
     assert found == want
 
 
+def test_only_what_the_averages_need_is_shuffled(spark, small_root):
+    columns = "subject long, session string, seq int, partition int, offset long, deltaTime int, batch timestamp, value string, sentAt timestamp"
+    plan = live_averages(spark.readStream.schema(columns).parquet(small_root), 10)._jdf.queryExecution().analyzed()
+    sent = plan.children().head().output().mkString(" ")
+    assert "deltaTime" in sent and "value" not in sent and "sentAt" not in sent
+
+
 def test_works_in_a_session_with_the_default_state_store(spark, scratch):
     _store(spark, scratch, [(m, 0, m, 1, "a", m, 100 * m) for m in range(1, 4)])
     name, = ROCKSDB
