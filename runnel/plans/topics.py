kafka_topics_to_tables: read and parse each message once

Symptom: every micro-batch was parsed once for the tables and again for the quarantine.
Evidence: the plan scanned the cached batch 7 times, with the readers of all topics repeated in the quarantine's stage, which took 38 JVM CPU seconds over 0.04 GB. The cache held every key and value twice.
Fix: one pass reads all topics, and the result is cached: typed columns for messages that land, bytes only for those that do not. Tables and quarantine are written from it. A message without a topic, which brokers never send, would now be quarantined instead of lost.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1643 -> 511 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.06 -> 10.27 GB, longest task 94 -> 36 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 9626 -> 2452 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 76.04 -> 35.76 GB, longest task 300 -> 90 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1560 -> 564 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.06 -> 10.27 GB, longest task 90 -> 39 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -52,6 +52,25 @@ TOPIC_TABLES: dict[str, tuple[str, MessageDecoder]] = {
 }
 
 
+def read_topics(messages: DataFrame, tables: dict[str, tuple[str, MessageDecoder]]) -> DataFrame:
+    """Every message once, with its position, the table it ``lands_in``, and a struct of typed columns for each table.
+
+    A message that cannot be read, or whose topic has no table, lands in none
+    and keeps its bytes as ``raw_key`` and ``raw_value``.  Each decoder sees the
+    values of its own topic only, so all of them work in one pass over the messages.
+    """
+    message, lands_in = F.col("message"), F.col("lands_in")
+    read = messages.select(F.struct(*messages.columns).alias("message"), F.lit(None).cast("string").alias("lands_in"))
+    for topic, (table, decode) in tables.items():
+        own, kept = message["topic"] == topic, read.columns
+        decoded = decode(read.select("*", *[F.when(own, message[c]).alias(c) for c in messages.columns]), tuple(kept))
+        typed = F.struct(*[c for c in decoded.columns if c not in (*kept, OK)])
+        read = decoded.select("message", F.when(own & F.col(OK), table).otherwise(lands_in).alias("lands_in"),
+                              *kept[2:], typed.alias(table))
+    raw = [F.when(lands_in.isNull(), message[c]).alias(f"raw_{c}") for c in ("key", "value")]
+    return read.select(*[message[c].alias(c) for c in POSITION], *raw, "lands_in", *[table for table, _ in tables.values()])
+
+
 def land_topics(messages: DataFrame, folder: str, checkpoint: str,
                 tables: dict[str, tuple[str, MessageDecoder]] | None = None) -> None:
     """Stream ``messages`` into one table per topic under ``folder``, and the others into ``quarantine``.
@@ -62,15 +81,13 @@ def land_topics(messages: DataFrame, folder: str, checkpoint: str,
     tables = tables or TOPIC_TABLES
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        raw = [*POSITION, "raw_key", "raw_value"]
-        batch = batch.withColumns({"raw_key": F.col("key"), "raw_value": F.col("value")}).persist()
-        bad = batch.where(~F.col("topic").isin(*tables)).select(*raw)
-        for topic, (table, decode) in tables.items():
-            read = decode(batch.where(F.col("topic") == topic), tuple(raw))
-            good(read).drop("raw_key", "raw_value").write.mode("overwrite").parquet(f"{folder}/{table}/batch_id={batch_id}")
-            bad = bad.unionByName(read.where(~F.col(OK)).select(*raw))
+        read = read_topics(batch, tables).persist()
+        for table, _ in tables.values():
+            landed = read.where(F.col("lands_in") == table).select(*POSITION, f"{table}.*")
+            landed.write.mode("overwrite").parquet(f"{folder}/{table}/batch_id={batch_id}")
+        bad = read.where(F.col("lands_in").isNull()).select(*POSITION, "raw_key", "raw_value")
         bad.write.mode("overwrite").parquet(f"{folder}/quarantine/batch_id={batch_id}")
-        batch.unpersist()
+        read.unpersist()
 
     run_batches(messages, write, checkpoint)
 

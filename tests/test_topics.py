@@ -4,7 +4,7 @@ import datetime as dt
 import json
 import os
 
-from runnel.plans.topics import CURRENT_CARS, kafka_cars_current, kafka_topics_to_tables
+from runnel.plans.topics import CURRENT_CARS, TOPIC_TABLES, kafka_cars_current, kafka_topics_to_tables, read_topics
 from runnel.streaming.upserts import UpsertTable
 
 SCHEMA = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -46,6 +46,18 @@ def test_every_record_lands_or_is_quarantined_also_after_a_restart(spark, scratc
     assert spark.read.parquet(f"{scratch}/tables/clicks").first()["deltaTime"] == 300
 
 
+def test_messages_are_read_and_parsed_in_one_pass(spark):
+    read = read_topics(spark.createDataFrame(FIRST + SECOND, SCHEMA), TOPIC_TABLES)
+    plan = read._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LogicalRDD") == 1 and plan.count("parseJson") == 2  # clicks and cars
+    found = {(r["topic"], r["partition"], r["offset"]): r for r in read.collect()}
+    assert len(found) == len(FIRST + SECOND)
+    click, bad, other = found["reactions", 0, 5], found["reactions", 0, 7], found["other", 3, 4]
+    assert click["lands_in"] == "clicks" and click["clicks"]["deltaTime"] == 300 and click["raw_value"] is None
+    assert bad["lands_in"] is None and bytes(bad["raw_key"]) == b"k" and b'"seq": "1"' in bytes(bad["raw_value"])
+    assert other["lands_in"] is None and bytes(other["raw_value"]) == b'{"Name": "a"}'
+
+
 def test_all_messages_are_accounted_for(spark, small_root):
     rows = kafka_topics_to_tables(spark, small_root).collect()
     assert sum(r["records"] for r in rows) == spark.read.parquet(f"{small_root}/kafka_messages.parquet").count()
