@@ -77,3 +77,15 @@ def test_quantiles_are_within_their_rank_error(spark, small_root):
         for q, value in ((0.5, r["median_ms"]), (0.95, r["p95_ms"])):
             at, slack = math.ceil(q * n) - 1, max(1, n // 100)
             assert value in ordered[max(0, at - slack):at + slack + 1]
+
+
+def test_subject_summary_parses_each_message_once_and_counts_retries_once(spark, scratch):
+    click = '{"subject":%s,"session":"%s","seq":%d,"deltaTime":%d,"sentAt":0}'
+    # Invented messages: a click, its retry with another time, other clicks, and messages that cannot be read.
+    values = [click % (1, "a", 1, 300), click % (1, "a", 1, 900), click % (1, "a", 2, 100), click % (1, "b", 1, 200),
+              click % ("null", "a", 1, 5), click % ('"1"', "a", 3, 5), "{", "", None]
+    rows = [("reactions", 0, i, None if v is None else v.encode()) for i, v in enumerate(values)] + [("lines", 0, 0, values[0].encode())]
+    spark.createDataFrame(rows, "topic string, partition int, offset long, value binary").write.parquet(f"{scratch}/kafka_messages.parquet")
+    summary = reactions.reaction_subject_summary(spark, scratch)
+    assert [tuple(r) for r in summary.collect()] == [(1, 2, 3, 200.0, 100, 300)]
+    assert summary._jdf.queryExecution().optimizedPlan().toString().count("parseJson") == 1
